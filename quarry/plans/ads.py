@@ -121,7 +121,7 @@ def unmatched_criteria(targets: DataFrame, mapping: DataFrame) -> DataFrame:
     m = mapping.withColumn("_id", integer_from_text(F.col("ads_criteria_id")))
     joined = m.join(ids, "_id", "left")
     reason = (
-        F.when(~is_integer_text(F.col("ads_criteria_id")), F.lit("not_integer"))
+        F.when(~F.coalesce(is_integer_text(F.col("ads_criteria_id")), F.lit(False)), F.lit("not_integer"))
         .when(F.col("_hit").isNull(), F.lit("no_target"))
     )
     return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
