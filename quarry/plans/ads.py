@@ -180,6 +180,12 @@ def integrate(trends: DataFrame, coverage: DataFrame, funnel: DataFrame, traffic
     number of countries and ads, not the event volume; Spark broadcasts them when its size
     estimate allows and falls back to a shuffle join otherwise.
     """
+    # Each trend row fans out to (coverage rows of its code) x (ads of its country) rows, so the
+    # output can be hundreds of times the input. Spread the input over at least the cluster's
+    # parallelism so the expansion and the write of the result run in parallel.
+    parallelism = trends.sparkSession.sparkContext.defaultParallelism
+    if trends.rdd.getNumPartitions() < parallelism:
+        trends = trends.repartition(parallelism)
     a = trends.alias("a")
     b = coverage.alias("b")
     c = funnel.alias("c")
@@ -199,6 +205,9 @@ def integrate(trends: DataFrame, coverage: DataFrame, funnel: DataFrame, traffic
 
 def integrate_long(trends: DataFrame, coverage: DataFrame, actions: DataFrame, traffic: DataFrame) -> DataFrame:
     """The earlier integrated form: geo coverage joined by country name, per-action ad counts."""
+    parallelism = trends.sparkSession.sparkContext.defaultParallelism
+    if trends.rdd.getNumPartitions() < parallelism:
+        trends = trends.repartition(parallelism)
     a, b, c, d = trends.alias("a"), coverage.alias("b"), actions.alias("c"), traffic.alias("d")
     joined = (
         a.join(b, F.col("a.country_name") == F.col("b.country_name"), "left")

@@ -60,6 +60,10 @@ def ensure_checkpoint_dir(spark: SparkSession, root: str) -> str:
     return spark.sparkContext.getCheckpointDir() or target
 
 
+# Catalog names this process has pointed at a path, per session.
+_REGISTERED: dict[tuple[int, str], str] = {}
+
+
 def _missing_path(error: AnalysisException) -> bool:
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
@@ -114,10 +118,25 @@ class Store:
     def register(self, name: str, path: str, fmt: str = "parquet", options: dict | None = None,
                  schema=None) -> None:
         """Point catalog name ``namespace.name`` at ``path`` without copying the data."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}`")
         full = self.table_name(name)
+        key = (id(self.spark), full)
+        if _REGISTERED.get(key) == path and self.spark.catalog.tableExists(full):
+            self.spark.sql(f"REFRESH TABLE {full}")
+            return
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}`")
         self.spark.sql(f"DROP TABLE IF EXISTS {full}")
         self.spark.catalog.createTable(full, path=path, source=fmt, schema=schema, **(options or {}))
+        _REGISTERED[key] = path
+
+    def committed(self, name: str) -> bool:
+        """True when the table's last write finished: Spark's commit leaves a ``_SUCCESS`` marker."""
+        try:
+            self.spark.read.text(f"{self.path(name)}/_SUCCESS")
+            return True
+        except AnalysisException as error:
+            if _missing_path(error):
+                return False
+            raise
 
     def register_view(self, name: str, path: str, condition: str, fmt: str = "parquet") -> DataFrame:
         """Name a filtered slice of stored files (for example one partition) as view ``namespace.name``."""
@@ -171,15 +190,14 @@ class Store:
               partition_by: Iterable[str] | None = None) -> DataFrame:
         """Build and store ``name`` unless an earlier run already completed it.
 
-        The stage is recorded only after its table is fully written, so a run stopped midway
-        redoes exactly the stages that had not finished.
+        A stage counts as done when its folder holds the commit marker Spark writes at the end
+        of a successful job (an overwrite removes the old marker first), so a run stopped
+        midway redoes exactly the stages that had not finished.
         """
-        if name in self.recorded("stage"):
+        if self.committed(name):
             self.register(name, self.path(name), fmt)
             return self.read(name, fmt)
-        stored = self.save(build(), name, fmt=fmt, partition_by=partition_by)
-        self.record("stage", [name])
-        return stored
+        return self.save(build(), name, fmt=fmt, partition_by=partition_by)
 
     def current_version(self, name: str) -> DataFrame | None:
         """The latest complete version of a merged table, or None before the first commit."""

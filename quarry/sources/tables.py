@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.session import prepare_session
+
 # The raw inputs the jobs read, one Parquet dataset each.
 RAW_TABLES = (
     "ad_events",
@@ -25,5 +27,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table; column pruning and filters reach the Parquet scan."""
+    """Read one raw table; column pruning and filters reach the Parquet scan.
+
+    Also applies the session settings the jobs rely on (UTC time zone, adaptive execution).
+    """
+    prepare_session(spark)
     return spark.read.parquet(table_path(data_dir, name))
