@@ -317,7 +317,10 @@ def dashboard_top_terms(integrated: DataFrame, ad_ids: Sequence[str] | None = No
     if countries is not None:
         rows = rows.where(F.col("country").isin(list(countries)))
     week = F.col("week") if by_week else F.lit(None).cast("date")
-    groups = rows.groupBy("country", week.alias("week"), "term").agg(F.avg("score").alias("mean_score"))
+    # Scores carry three decimals; averaging them as decimals keeps equal means exactly equal,
+    # so ties rank as ties whatever the summation order.
+    groups = rows.groupBy("country", week.alias("week"), "term").agg(
+        F.avg(F.col("score").cast("decimal(18,3)")).cast("double").alias("mean_score"))
     ranked = top_k_per_group(groups, ["country", "week"], [F.desc_nulls_last("mean_score")], k)
     return ranked.select("country", "week", "term", "mean_score", "rank")
 

@@ -198,8 +198,8 @@ UNION ALL SELECT NULL, true, n, 100.0 FROM total"""
 
 DASHBOARD_TOP_TERMS_SQL = WITH_INTEGRATED + """
 SELECT country, week, term, mean_score, r AS rank FROM (
-    SELECT country, NULL::DATE AS week, term, avg(score) AS mean_score,
-           rank() OVER (PARTITION BY country ORDER BY avg(score) DESC NULLS LAST) AS r
+    SELECT country, NULL::DATE AS week, term, avg(score::DECIMAL(18, 3))::DOUBLE AS mean_score,
+           rank() OVER (PARTITION BY country ORDER BY avg(score::DECIMAL(18, 3)) DESC NULLS LAST) AS r
     FROM integrated WHERE country IS NOT NULL GROUP BY country, term
 ) WHERE r <= 10"""
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from quarry.functions.numeric import ratio
 from quarry.functions.time import parse_clock_time, parse_us_date
 from quarry.plans.common import source_scope
+from quarry.sources.files import read_csv_folders, write_csv
 from quarry.sources.store import Store
 from quarry.sources.tables import load
 
@@ -78,6 +79,16 @@ def raw_schema(kind: str) -> StructType:
     return StructType(fields)
 
 
+def read_flight_folders(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """Raw rows of every ``root/<AIRPORT>/<kind>_*.csv`` file, in the as-read layout.
+
+    Each file's header must name the expected raw columns; a file with another layout fails
+    the read instead of being bound by position.
+    """
+    rows = read_csv_folders(spark, root, f"{kind}_*.csv", raw_schema(kind))
+    return rows.select("airport", *RAW_COLUMNS[kind], "source_file")
+
+
 def check_layout(raw: DataFrame, kind: str) -> None:
     """Fail unless the raw columns are the expected layout (plus ``airport`` and ``source_file``)."""
     present = [c for c in raw.columns if c not in ("airport", "source_file")]
@@ -226,8 +237,8 @@ def ingest(spark: SparkSession, raw: DataFrame, kind: str, store: Store) -> Data
     table ``flights.<kind>`` and store the per-file row counts as ``flights.<kind>_file_counts``."""
     clean = normalise(raw, kind)
     path = store.path(kind)
-    clean.write.mode("overwrite").partitionBy("airport").option("header", "true").csv(path)
-    store.register(kind, path, fmt="csv", options={"header": "true"}, schema=declared_schema(kind))
+    write_csv(clean, path, partition_by=["airport"])
+    store.register(kind, path, fmt="csv", options={"header": "true", "escape": '"'}, schema=declared_schema(kind))
     counts = raw.groupBy("source_file").agg(F.count(F.lit(1)).cast("long").alias("rows"))
     total = raw.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
         F.lit(None).cast("string").alias("source_file"), "rows")
