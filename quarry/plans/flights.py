@@ -256,24 +256,28 @@ def ingest_arrivals(spark: SparkSession, data_dir: str, store_root: str | None =
     return ingest(spark, load(spark, data_dir, "arrivals"), "arrivals", store)
 
 
-def ingest_by_airport(raw: DataFrame, kind: str, store: Store, name: str) -> DataFrame:
+def ingest_by_airport(raw: DataFrame, kind: str, store: Store, name: str,
+                      airports_per_job: int | None = None) -> DataFrame:
     """Write each airport's normalised rows as one partition, skipping airports already done.
 
-    Each airport is one job that replaces that airport's partition whole (dynamic partition
-    overwrite) and is then recorded; a restarted run skips recorded airports and redoes a
-    partly written one.
+    Pending airports are written in groups of ``airports_per_job`` (all in one job by default):
+    one scan of the source per group, with dynamic partition overwrite, so each airport's
+    partition is replaced whole and the group becomes visible only when its job commits. The
+    group is then recorded, so a restarted run skips recorded airports and redoes a partly
+    written one.
     """
     path = store.path(name)
     done = set(store.recorded(f"{name}_airport"))
     # One row per airport: the number of airports bounds what reaches the driver.
     airports = sorted(r["airport"] for r in raw.select("airport").distinct().collect())
-    for airport in airports:
-        if airport in done:
-            continue
-        part = normalise(raw.where(F.col("airport") == airport), kind)
+    pending = [a for a in airports if a not in done]
+    size = airports_per_job or max(len(pending), 1)
+    for start in range(0, len(pending), size):
+        group = pending[start:start + size]
+        part = normalise(raw.where(F.col("airport").isin(group)), kind)
         (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("airport").parquet(path))
-        store.record(f"{name}_airport", [airport])
+        store.record(f"{name}_airport", group)
     schema = declared_schema(kind)
     return store.spark.read.schema(schema).parquet(path).where(F.col("airport").isin(airports))
 

@@ -59,12 +59,13 @@ def test_flight_ingest_resumes_airport_by_airport(spark, sf0001, store_root):
     expected = rows(flights.normalise(raw, "departures"))
     store = Store(spark, store_root, "flights", "laws")
     airports = sorted(r[0] for r in raw.select("airport").distinct().collect())
-    flights.ingest_by_airport(raw.where(F.col("airport").isin(airports[:2])), "departures", store, "deps")
+    flights.ingest_by_airport(raw.where(F.col("airport").isin(airports[:2])), "departures", store, "deps",
+                              airports_per_job=1)
     # A partly written airport that was never recorded as done.
     partial = flights.normalise(raw.where(F.col("airport") == airports[3]), "departures").limit(1)
     partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("airport") \
         .parquet(store.path("deps"))
-    result = flights.ingest_by_airport(raw, "departures", store, "deps")
+    result = flights.ingest_by_airport(raw, "departures", store, "deps", airports_per_job=3)
     assert rows(result) == expected
     assert rows(flights.ingest_by_airport(raw, "departures", store, "deps")) == expected
 
