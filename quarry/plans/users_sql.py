@@ -65,7 +65,8 @@ ORDER BY a.activity_time DESC NULLS LAST"""
 LOGIN_PAIRS_CTE = """
 pairs AS (
     SELECT DISTINCT user_name, login_at FROM (
-        SELECT user_name, TRY_CAST(activity_log AS TIMESTAMPTZ) AS login_at FROM latest WHERE activity = 'login'
+        SELECT user_name, TRY_CAST(regexp_replace(activity_log, 'Z$', '') AS TIMESTAMP) AT TIME ZONE 'UTC' AS login_at
+        FROM latest WHERE activity = 'login'
         UNION ALL
         SELECT user_name, activity_time FROM activity_log WHERE activity_type = 'login'
     ) WHERE user_name IS NOT NULL AND login_at IS NOT NULL
