@@ -613,6 +613,19 @@ def daily_actions(events: DataFrame) -> DataFrame:
     )
 
 
+def hourly_click_rate(events: DataFrame) -> DataFrame:
+    """Per ad and UTC hour of the event: clicks, views and clicks per view (NULL without views),
+    from the log with each log id counted once."""
+    logs = distinct_logs(events, "ad_id", "event_time", "user_action").where(F.col("ad_id").isNotNull())
+    counts = logs.groupBy("ad_id", F.date_trunc("hour", "event_time").alias("hour")).agg(
+        *count_equal(F.col("user_action"), {"clicks": "click", "views": "view"}))
+    return counts.withColumn("click_rate", ratio(F.col("clicks"), F.col("views")))
+
+
+def ad_hourly_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hourly_click_rate(load(spark, data_dir, "ad_events"))
+
+
 def ad_daily_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_actions(load(spark, data_dir, "ad_events"))
 

@@ -279,3 +279,12 @@ FROM logs WHERE ad_id IS NOT NULL AND country IS NOT NULL GROUP BY ad_id, countr
 AD_EVENTS_WINDOWED_COUNTS_SQL = "WITH" + DISTINCT_LOGS + """
 SELECT date_trunc('hour', event_time AT TIME ZONE 'UTC') AS window_start, ad_id, count(*) AS events
 FROM logs WHERE ad_id IS NOT NULL GROUP BY ALL"""
+
+
+AD_HOURLY_CLICK_RATE_SQL = "WITH" + DISTINCT_LOGS + """
+SELECT ad_id, date_trunc('hour', event_time AT TIME ZONE 'UTC') AS hour,
+       count(*) FILTER (WHERE user_action = 'click') AS clicks,
+       count(*) FILTER (WHERE user_action = 'view') AS views,
+       CASE WHEN count(*) FILTER (WHERE user_action = 'view') > 0
+            THEN (count(*) FILTER (WHERE user_action = 'click'))::DOUBLE / count(*) FILTER (WHERE user_action = 'view') END AS click_rate
+FROM logs WHERE ad_id IS NOT NULL GROUP BY ALL"""

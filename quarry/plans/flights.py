@@ -174,6 +174,21 @@ def carrier_on_time_rate(arrivals_raw: DataFrame) -> DataFrame:
     return counts.select("carrier_code", "arrivals", ratio(F.col("_on_time"), F.col("arrivals")).alias("on_time_share"))
 
 
+def route_on_time_by_hour(departures_raw: DataFrame) -> DataFrame:
+    """Per route and scheduled departure hour: flights, cancellations and the share of flown
+    departures (non-NULL delay) that left less than 15 minutes late. Repeated rows count once."""
+    rows = departures_raw.distinct().withColumn("_clock", parse_clock_time(F.col("scheduled_time")))
+    has_delay = F.col("delay_mins").isNotNull()
+    return rows.groupBy(
+        F.col("airport").alias("origin"), "destination",
+        F.substring("_clock", 1, 2).cast("long").alias("scheduled_hour"),
+    ).agg(
+        F.count(F.lit(1)).cast("long").alias("flights"),
+        F.count_if(F.col("actual_time").isNull()).cast("long").alias("cancelled"),
+        ratio(F.count_if(has_delay & (F.col("delay_mins") < 15)), F.count_if(has_delay)).alias("on_time_share"),
+    )
+
+
 def delay_percentiles(arrivals_raw: DataFrame, accuracy: int = 10000) -> DataFrame:
     rows = arrivals_raw.where(F.col("delay_mins").isNotNull())
     q = F.percentile_approx("delay_mins", [0.5, 0.9], accuracy)
@@ -327,6 +342,10 @@ def flight_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_percentiles(load(spark, data_dir, "arrivals"))
 
 
+def route_on_time_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return route_on_time_by_hour(load(spark, data_dir, "departures"))
+
+
 def tail_rotation_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     d = normalise(load(spark, data_dir, "departures"), "departures")
     a = normalise(load(spark, data_dir, "arrivals"), "arrivals")

@@ -76,3 +76,11 @@ CARRIER_ON_TIME_RATE_SQL = """
 SELECT carrier_code, count(delay_mins) AS arrivals,
        CASE WHEN count(delay_mins) > 0 THEN (count(*) FILTER (WHERE delay_mins < 15))::DOUBLE / count(delay_mins) END AS on_time_share
 FROM (SELECT DISTINCT * FROM arrivals) GROUP BY carrier_code"""
+
+
+ROUTE_ON_TIME_BY_HOUR_SQL = f"""
+SELECT airport AS origin, destination, CAST(substring(c, 1, 2) AS BIGINT) AS scheduled_hour, count(*) AS flights,
+       count(*) FILTER (WHERE actual_time IS NULL) AS cancelled,
+       CASE WHEN count(delay_mins) > 0 THEN (count(*) FILTER (WHERE delay_mins < 15))::DOUBLE / count(delay_mins) END AS on_time_share
+FROM (SELECT *, {_clock('scheduled_time')} AS c FROM (SELECT DISTINCT * FROM departures))
+GROUP BY airport, destination, CAST(substring(c, 1, 2) AS BIGINT)"""

@@ -114,6 +114,20 @@ def visitor_reach(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def outcomes_by_device(sessions: DataFrame) -> DataFrame:
+    """Per device category and medium over distinct sessions: sessions, page views, transactions
+    and the share of sessions with at least one transaction."""
+    distinct = sessions.distinct()
+    return distinct.groupBy(
+        F.col("device.deviceCategory").alias("device_category"), F.col("trafficSource.medium").alias("medium")
+    ).agg(
+        F.count(F.lit(1)).cast("long").alias("sessions"),
+        F.coalesce(F.sum("totals.pageviews"), F.lit(0)).cast("long").alias("pageviews"),
+        F.coalesce(F.sum("totals.transactions"), F.lit(0)).cast("long").alias("transactions"),
+        (F.count_if(F.col("totals.transactions") > 0) / F.count(F.lit(1))).alias("converting_share"),
+    )
+
+
 def session_day(sessions: DataFrame) -> DataFrame:
     """Sessions with ``batch_day``: the UTC day of the visit start, the unit of incremental loads."""
     return sessions.withColumn("batch_day", F.to_date(F.timestamp_seconds("visitStartTime")))
@@ -171,6 +185,10 @@ def visitor_reach_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitor_reach(_sessions(spark, data_dir))
 
 
+def session_outcomes_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outcomes_by_device(_sessions(spark, data_dir))
+
+
 def refresh_country_summary(store: Store, sessions: DataFrame, days: list | None = None) -> DataFrame:
     """Merge the session counts of not-yet-applied daily batches into the stored summary.
 

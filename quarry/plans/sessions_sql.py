@@ -64,3 +64,10 @@ SELECT geoNetwork.country AS country, count(*) AS session_count FROM web_session
 SESSIONS_STREAM_COUNTRY_COUNTS_SQL = """
 SELECT geoNetwork.country AS country, count(*) AS sessions
 FROM (SELECT DISTINCT * FROM web_sessions) GROUP BY geoNetwork.country"""
+
+
+SESSION_OUTCOMES_BY_DEVICE_SQL = """
+SELECT device.deviceCategory AS device_category, trafficSource.medium AS medium, count(*) AS sessions,
+       coalesce(sum(totals.pageviews), 0)::BIGINT AS pageviews, coalesce(sum(totals.transactions), 0)::BIGINT AS transactions,
+       (count(*) FILTER (WHERE totals.transactions > 0))::DOUBLE / count(*) AS converting_share
+FROM (SELECT DISTINCT * FROM web_sessions) GROUP BY ALL"""

@@ -30,3 +30,10 @@ FROM taxi_trips WHERE pickup_datetime IS NOT NULL GROUP BY ALL"""
 TRIPS_STREAM_ZONE_HOURLY_SQL = """
 SELECT date_trunc('hour', pickup_datetime AT TIME ZONE 'UTC') AS window_start, pickup_location_id, count(*) AS trips
 FROM taxi_trips WHERE pickup_datetime IS NOT NULL GROUP BY ALL"""
+
+
+ZONE_PAIR_FARES_SQL = """
+SELECT pickup_location_id, dropoff_location_id, count(*) AS trips, avg(fare_amount) AS avg_fare,
+       avg(CAST(trunc((epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) / 60000000.0) AS BIGINT)) AS avg_duration,
+       avg(trip_distance) AS avg_distance
+FROM taxi_trips GROUP BY pickup_location_id, dropoff_location_id"""
