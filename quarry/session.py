@@ -12,8 +12,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Partitioned writes with few partition values (train/test, outcome) keep one open writer
-    # per value instead of sorting every row by the partition column first.
-    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # per value instead of sorting every row by the partition column first; with more values
+    # Spark falls back to sorting, which bounds the memory held by open Parquet writers.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 
