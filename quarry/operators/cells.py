@@ -42,13 +42,13 @@ def collapse_coordinates(cells: DataFrame) -> DataFrame:
 def upsert_cells(store: DataFrame, batch: DataFrame) -> DataFrame:
     """The store after merging ``batch``: batch values replace store values at equal coordinates.
 
-    One shuffle on the coordinate, which has no hot keys; applying a batch twice is a no-op.
+    Store cells whose coordinate the batch holds are dropped by an anti join, then the batch is
+    appended. A batch small next to the store is broadcast, so the store is not shuffled; a
+    large one is joined by shuffle on the coordinate, which has no hot keys. Applying a batch
+    twice gives the same store. The batch holds one cell per coordinate.
     """
-    tagged = store.select(*CELL_COLUMNS, F.lit(0).alias("_src")).unionByName(
-        batch.select(*CELL_COLUMNS, F.lit(1).alias("_src"))
-    )
-    merged = tagged.groupBy(*COORDINATE).agg(F.max_by("value", "_src").alias("value"))
-    return merged.select(*CELL_COLUMNS)
+    kept = store.select(*CELL_COLUMNS).join(batch.select(*COORDINATE), list(COORDINATE), "left_anti")
+    return kept.unionByName(batch.select(*CELL_COLUMNS))
 
 
 def nest_cells(cells: DataFrame, families: Sequence[str]) -> DataFrame:

@@ -130,8 +130,14 @@ def unmatched_criteria(targets: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def distinct_logs(events: DataFrame, *columns: str) -> DataFrame:
-    """One row per log id (redelivered copies share it), keeping only ``columns``."""
-    return events.select("log_id", *columns).dropDuplicates(["log_id"])
+    """One row per log id, keeping only ``columns``.
+
+    Rows sharing a log id are redelivered copies of one event (identical rows), so a distinct
+    over the carried columns keeps one per log id. Unlike deduplicating on the id alone, which
+    Spark evaluates as a sort-based aggregate, this is a keys-only hash aggregate with map-side
+    merging of copies, so a much-copied event never gathers in one place.
+    """
+    return events.select("log_id", *columns).distinct()
 
 
 def ad_funnel(latest: DataFrame, events: DataFrame) -> DataFrame:
@@ -595,7 +601,8 @@ def conversion_model_by_ad_split(spark: SparkSession, data_dir: str, store_root:
 # -- ad log quality -------------------------------------------------------------------------
 
 def dedup_events(events: DataFrame) -> DataFrame:
-    return events.dropDuplicates(["log_id"])
+    """One row per log id: copies of an event are identical rows."""
+    return events.distinct()
 
 
 def ad_events_dedup(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
