@@ -5,10 +5,11 @@ in the session catalog as ``namespace.name`` (an external table: the catalog ent
 files, nothing is copied). The scope separates results computed from different inputs or by
 different code, so a rerun never reads a table that another input produced.
 
-Completed work is recorded in a ledger: a JSON-lines dataset appended by Spark jobs. A Spark
-write commits atomically at the end of the job, so a ledger row exists only for work that
-finished. Jobs use it to skip completed stages, to remember applied batches and to point at the
-latest complete version of a table that is replaced by merging.
+A stored stage counts as complete when its folder holds the ``_SUCCESS`` marker that Spark's
+commit writes at the end of a successful job. Other completed work is recorded in a ledger: a
+JSON-lines dataset appended by Spark jobs, which commit atomically, so a ledger row exists only
+for work that finished. Jobs use it to remember applied batches, ingested airports and fitted
+models, and to point at the latest complete version of a table that is replaced by merging.
 """
 
 from __future__ import annotations
