@@ -252,7 +252,7 @@ def ingest(spark: SparkSession, raw: DataFrame, kind: str, store: Store) -> Data
     table ``flights.<kind>`` and store the per-file row counts as ``flights.<kind>_file_counts``."""
     clean = normalise(raw, kind)
     path = store.path(kind)
-    write_csv(clean, path, partition_by=["airport"])
+    write_csv(clean, path, partition_by=["airport"], mode="overwrite")  # replaces this job's own table
     store.register(kind, path, fmt="csv", options={"header": "true", "escape": '"'}, schema=declared_schema(kind))
     counts = raw.groupBy("source_file").agg(F.count(F.lit(1)).cast("long").alias("rows"))
     total = raw.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
