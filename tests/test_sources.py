@@ -71,5 +71,10 @@ def test_external_table_registration(spark, tmp_path):
     spark.range(4).write.parquet(path)
     table = files.register_external_table(spark, "scratch_db.numbers", path, "parquet")
     assert table.count() == 4
+    assert files.register_external_table(spark, "scratch_db.numbers", path, "parquet").count() == 4
+    spark.range(2).write.saveAsTable("scratch_db.managed_numbers")
+    with pytest.raises(ValueError):
+        files.register_external_table(spark, "scratch_db.managed_numbers", path, "parquet")
+    assert spark.table("scratch_db.managed_numbers").count() == 2
     with pytest.raises(AnalysisException):
         spark.table("scratch_db.missing_table").count()
