@@ -125,7 +125,12 @@ class Store:
             self.spark.sql(f"REFRESH TABLE {full}")
             return
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}`")
-        self.spark.sql(f"DROP TABLE IF EXISTS {full}")
+        if self.spark.catalog.tableExists(full):
+            # Only an external table's catalog entry is replaced; dropping a managed table would
+            # delete data this store did not write.
+            if self.spark.catalog.getTable(full).tableType != "EXTERNAL":
+                raise ValueError(f"{full} exists and is not an external table")
+            self.spark.sql(f"DROP TABLE {full}")
         self.spark.catalog.createTable(full, path=path, source=fmt, schema=schema, **(options or {}))
         _REGISTERED[key] = path
 
