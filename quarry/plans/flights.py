@@ -166,6 +166,21 @@ def airport_delay_causes(departures_raw: DataFrame) -> DataFrame:
     )
 
 
+def carrier_delay_attribution(departures_raw: DataFrame) -> DataFrame:
+    """Per carrier and month: minutes of each delay cause and each cause's share of all cause
+    minutes (NULL when there are none). Repeated rows count once; invalid dates are left out."""
+    rows = departures_raw.distinct().withColumn("_date", parse_us_date(F.col("flight_date")))
+    names = ("carrier_mins", "weather_mins", "nas_mins", "security_mins", "late_aircraft_mins")
+    sums = rows.where(F.col("_date").isNotNull()).groupBy(
+        "carrier_code", F.trunc("_date", "month").alias("month")
+    ).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(n) for c, n in zip(RAW_CAUSES, names)])
+    total = sum((F.col(n) for n in names), F.lit(0))
+    return sums.select(
+        "carrier_code", "month", *names,
+        *[ratio(F.col(n), F.when(total > 0, total)).alias(n.replace("_mins", "_share")) for n in names],
+    )
+
+
 def carrier_on_time_rate(arrivals_raw: DataFrame) -> DataFrame:
     counts = arrivals_raw.distinct().groupBy("carrier_code").agg(
         F.count_if(F.col("delay_mins").isNotNull()).cast("long").alias("arrivals"),
@@ -338,6 +353,10 @@ def carrier_on_time_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return carrier_on_time_rate(load(spark, data_dir, "arrivals"))
 
 
+def carrier_delay_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return carrier_delay_attribution(load(spark, data_dir, "departures"))
+
+
 def flight_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_percentiles(load(spark, data_dir, "arrivals"))
 

@@ -84,3 +84,22 @@ SELECT airport AS origin, destination, CAST(substring(c, 1, 2) AS BIGINT) AS sch
        CASE WHEN count(delay_mins) > 0 THEN (count(*) FILTER (WHERE delay_mins < 15))::DOUBLE / count(delay_mins) END AS on_time_share
 FROM (SELECT *, {_clock('scheduled_time')} AS c FROM (SELECT DISTINCT * FROM departures))
 GROUP BY airport, destination, CAST(substring(c, 1, 2) AS BIGINT)"""
+
+CARRIER_DELAY_ATTRIBUTION_SQL = f"""
+WITH sums AS (
+    SELECT carrier_code, CAST(date_trunc('month', d) AS DATE) AS month,
+           coalesce(sum(delay_carrier_mins), 0)::BIGINT AS carrier_mins, coalesce(sum(delay_weather_mins), 0)::BIGINT AS weather_mins,
+           coalesce(sum(delay_nas_mins), 0)::BIGINT AS nas_mins, coalesce(sum(delay_security_mins), 0)::BIGINT AS security_mins,
+           coalesce(sum(delay_late_aircraft_mins), 0)::BIGINT AS late_aircraft_mins
+    FROM (SELECT *, {_date('flight_date')} AS d FROM (SELECT DISTINCT * FROM departures))
+    WHERE d IS NOT NULL GROUP BY carrier_code, date_trunc('month', d)
+), totals AS (
+    SELECT *, carrier_mins + weather_mins + nas_mins + security_mins + late_aircraft_mins AS t FROM sums
+)
+SELECT carrier_code, month, carrier_mins, weather_mins, nas_mins, security_mins, late_aircraft_mins,
+       CASE WHEN t > 0 THEN carrier_mins::DOUBLE / t END AS carrier_share,
+       CASE WHEN t > 0 THEN weather_mins::DOUBLE / t END AS weather_share,
+       CASE WHEN t > 0 THEN nas_mins::DOUBLE / t END AS nas_share,
+       CASE WHEN t > 0 THEN security_mins::DOUBLE / t END AS security_share,
+       CASE WHEN t > 0 THEN late_aircraft_mins::DOUBLE / t END AS late_aircraft_share
+FROM totals"""

@@ -69,6 +69,7 @@ def reference_sql() -> dict[str, str]:
         "airport_delay_causes": flights_sql.AIRPORT_DELAY_CAUSES_SQL,
         "carrier_on_time_rate": flights_sql.CARRIER_ON_TIME_RATE_SQL,
         "route_on_time_by_hour": flights_sql.ROUTE_ON_TIME_BY_HOUR_SQL,
+        "carrier_delay_attribution": flights_sql.CARRIER_DELAY_ATTRIBUTION_SQL,
         "zone_pair_fares": taxi_sql.ZONE_PAIR_FARES_SQL,
         "ad_hourly_click_rate": ads_sql.AD_HOURLY_CLICK_RATE_SQL,
         "session_outcomes_by_device": sessions_sql.SESSION_OUTCOMES_BY_DEVICE_SQL,
