@@ -38,17 +38,14 @@ def with_total_share(df: DataFrame, key: str, count_name: str, share_name: str =
     ``is_total`` true and a share of 100.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).cast("long").alias(count_name))
-    total = counts.agg(F.sum(count_name).cast("long").alias("_all"))
+    # The total is one number, read once and used as a literal in every group's share.
+    total = counts.agg(F.sum(count_name).cast("long")).first()[0] or 0
     groups = counts.select(F.col(key), F.lit(False).alias("is_total"), F.col(count_name))
-    total_row = total.select(F.lit(None).cast(df.schema[key].dataType).alias(key),
-                             F.lit(True).alias("is_total"), F.col("_all").alias(count_name))
-    # The total is one row, so broadcasting it to every group costs nothing.
-    return (
-        groups.unionByName(total_row)
-        .crossJoin(F.broadcast(total))
-        .select(key, "is_total", count_name,
-                share_pct(F.col(count_name), F.col("_all"), places).alias(share_name))
-    )
+    total_row = counts.sparkSession.range(1).select(
+        F.lit(None).cast(df.schema[key].dataType).alias(key), F.lit(True).alias("is_total"),
+        F.lit(total).cast("long").alias(count_name))
+    return groups.unionByName(total_row).select(
+        key, "is_total", count_name, share_pct(F.col(count_name), F.lit(total), places).alias(share_name))
 
 
 def pairwise_corr(df: DataFrame, measures: Sequence[tuple[str, str | Column]], places: int = 4) -> DataFrame:

@@ -17,19 +17,20 @@ def scale_and_fill(df: DataFrame, column: str, places: int = 3, mean_places: int
     ``hi == lo`` (or nothing is non-NULL) the result is NULL. ``flag`` names a 0/1 column set to
     1 where the input was NULL.
     """
-    stats = df.agg(
-        F.min(column).cast("double").alias("_lo"),
-        F.max(column).cast("double").alias("_hi"),
-        F.round(F.avg(column), mean_places).alias("_mean"),
-    )
+    # One aggregate over the whole table; its three numbers become literals of the scaling.
+    lo, hi, mean = df.agg(
+        F.min(column).cast("double"), F.max(column).cast("double"), F.round(F.avg(column), mean_places),
+    ).first()
     source = F.col(column).cast("double")
-    value = F.coalesce(source, F.col("_mean"))
-    scaled = F.round(F.try_divide(value - F.col("_lo"), F.col("_hi") - F.col("_lo")), places)
-    scaled = F.when(F.col("_hi") != F.col("_lo"), scaled)
-    out = df.crossJoin(F.broadcast(stats))  # one row of statistics: a proven size bound
+    if lo is None or hi is None or hi == lo:
+        scaled = F.lit(None).cast("double")
+    else:
+        value = F.coalesce(source, F.lit(mean).cast("double"))
+        scaled = F.round((value - F.lit(lo)) / F.lit(hi - lo), places)
+    out = df
     if flag:
         out = out.withColumn(flag, F.when(F.col(column).isNull(), 1).otherwise(0).cast("long"))
-    return out.withColumn(column, scaled).drop("_lo", "_hi", "_mean")
+    return out.withColumn(column, scaled)
 
 
 def sample_rows(df: DataFrame, fraction: float, seed: int, key: list[Column] | None = None) -> DataFrame:

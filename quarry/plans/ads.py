@@ -591,11 +591,12 @@ def conversion_model_by_ad_split(spark: SparkSession, data_dir: str, store_root:
     model = models.fit_linear(train, "_conversions", COMPLEX_FEATURES)
     models.save_model(model, store.path(f"models/conversion_by_ad_s{seed}"))
     metrics = models.evaluate(models.predict(model, test, "_predicted"), "_conversions", "_predicted", places=3)
-    counts = drawn.agg(
-        F.count_distinct(F.when(F.col("_side") == "train", F.col("ad_id"))).cast("long").alias("train_ads"),
-        F.count_distinct(F.when(F.col("_side") == "test", F.col("ad_id"))).cast("long").alias("test_ads"),
-    )
-    return counts.crossJoin(metrics).select("train_ads", "test_ads", "MAE", "RMSE", "R_SQUARE")
+    train_ads, test_ads = drawn.agg(
+        F.count_distinct(F.when(F.col("_side") == "train", F.col("ad_id"))),
+        F.count_distinct(F.when(F.col("_side") == "test", F.col("ad_id"))),
+    ).first()
+    return metrics.select(F.lit(train_ads).cast("long").alias("train_ads"),
+                          F.lit(test_ads).cast("long").alias("test_ads"), "MAE", "RMSE", "R_SQUARE")
 
 
 # -- ad log quality -------------------------------------------------------------------------
