@@ -23,6 +23,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import prepare_session
+
 LEDGER_SCHEMA = "kind string, entry string, version string, at timestamp"
 
 _PACKAGE_DIR = pathlib.Path(__file__).resolve().parent.parent
@@ -73,7 +75,7 @@ class Store:
     """Tables of one namespace and scope under a storage root."""
 
     def __init__(self, spark: SparkSession, root: str | None, namespace: str, scope: str = "main"):
-        self.spark = spark
+        self.spark = prepare_session(spark)
         self.root = (root or default_root(spark)).rstrip("/")
         self.namespace = namespace
         self.scope = scope
