@@ -111,3 +111,13 @@ def test_ad_log_view_fails_without_a_declared_column(spark, tmp_path):
     spark.createDataFrame([("x", "a")], "log_id string, ad_id string").write.parquet(str(folder / "ad_events.parquet"))
     with pytest.raises(AnalysisException):
         ads.ad_logs_load(spark, str(folder), name="broken_logs")
+
+
+def test_jobs_use_utc_whatever_the_session_zone(spark, sf0001):
+    expected = rows(taxi.fare_by_hour_dow_job(spark, sf0001))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert rows(taxi.fare_by_hour_dow_job(spark, sf0001)) == expected
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
