@@ -309,6 +309,8 @@ def ingest_by_airport(raw: DataFrame, kind: str, store: Store, name: str,
          .partitionBy("airport").parquet(path))
         store.record(f"{name}_airport", group)
     schema = declared_schema(kind)
+    if not airports:
+        return store.spark.createDataFrame([], schema)
     return store.spark.read.schema(schema).parquet(path).where(F.col("airport").isin(airports))
 
 

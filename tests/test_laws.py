@@ -121,3 +121,10 @@ def test_jobs_use_utc_whatever_the_session_zone(spark, sf0001):
         assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_flight_ingest_of_no_rows_is_empty(spark, sf0001, store_root):
+    raw = load(spark, sf0001, "departures").limit(0)
+    store = Store(spark, store_root, "flights", "empty")
+    result = flights.ingest_by_airport(raw, "departures", store, "deps")
+    assert result.count() == 0 and result.columns[-1] == "airport"
