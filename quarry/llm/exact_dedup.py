@@ -46,7 +46,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
             "node", "digit", F.monotonically_increasing_id().alias("child"))
         parts = scratch.save(parts)  # the numbers must not change between their uses
         goes_on = F.col("child").isNotNull() & (F.length("rest") >= width)
-        split = scratch.save(rows.join(parts, ["node", "digit"], "left").select(
+        # A merge join for any size: the cost of a small run then tells that of a large one.
+        split = scratch.save(rows.join(parts.hint("merge"), ["node", "digit"], "left").select(
             ROW, "doc_id", "text_sha256", F.col("child").alias("node"), goes_on.alias("open"),
             F.when(goes_on, F.expr(f"substring(rest, {width + 1})")).alias("rest")))
         scratch.drop(parts)
