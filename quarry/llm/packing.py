@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import os
-import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -31,10 +30,10 @@ class TokenTable:
     """Byte-pair ids of a text, as little-endian 32-bit integers, encoding each distinct word once.
 
     A space followed by another character always starts a new unit of the split pattern, so a text
-    may be cut there. At most ``most`` words are kept; then the table starts anew.
+    may be cut there. About ``most`` words are kept, the first ones met, which are the common ones.
     """
 
-    def __init__(self, ranks: bytes, most: int = 200_000):
+    def __init__(self, ranks: bytes, most: int = 100_000):
         pairs = (line.split() for line in ranks.splitlines() if line)
         vocabulary = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.encoding = tiktoken.Encoding("pack", pat_str=PATTERN, mergeable_ranks=vocabulary,
@@ -45,21 +44,23 @@ class TokenTable:
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         first, *words = text.split(" ")
-        if "" in words or any(word[0].isspace() for word in words):
-            return self._ids(text)  # runs of white space may belong together
-        if len(self.known) > self.most:
-            self.known.clear()
-        if new := list(set(words).difference(self.known)):
+        found = list(map(self.known.get, words))
+        if None in found:
+            new = list(dict.fromkeys([word for word, ids in zip(words, found) if ids is None]))
+            if "" in new or any(word[0].isspace() for word in new):
+                return self._ids(text)  # runs of white space may belong together
             # One call for all: only a word's first token starts with a space.
             ids = self._ids(" " + " ".join(new))
             starts = (4 * np.flatnonzero(self.spaced[np.frombuffer(ids, "<u4")])).tolist()
-            for word, start, end in zip(new, starts, [*starts[1:], len(ids)], strict=True):
-                self.known[word] = ids[start:end]
-        return self._ids(first) + b"".join([self.known[word] for word in words])
+            extra = {word: ids[start:end] for word, start, end in zip(new, starts, [*starts[1:], len(ids)], strict=True)}
+            if len(self.known) < self.most:
+                self.known.update(extra)
+            found = [extra[word] if ids is None else ids for word, ids in zip(words, found)]
+        return self._ids(first) + b"".join(found)
 
 
 def token_pieces(docs: DataFrame, ranks_path: str, length: int) -> DataFrame:
@@ -149,15 +150,15 @@ def evolve(sizes: np.ndarray, room: int, seed: int, migrants: list[list[list[int
     """One island's best grouping of ``sizes`` into bins of ``room`` after a few generations."""
     random = np.random.default_rng(seed)
     everything = np.arange(len(sizes))
+    floor = -(-int(sizes.sum()) // room)
     population = [list(m) for m in migrants]
-    while len(population) < POPULATION:
+    while len(population) < POPULATION and all(len(g) > floor for g in population):
         grouping: list[list[int]] = []
         # The first is plain best fit; the others start from a random part packed beforehand.
         early = everything[random.random(len(sizes)) < (0.3 if population else 0)]
         best_fit(sizes, early, grouping, room)
         best_fit(sizes, np.setdiff1d(everything, early), grouping, room)
         population.append(grouping)
-    floor = -(-int(sizes.sum()) // room)
     scored = sorted(((_fitness(sizes, g, room), g) for g in population), key=lambda x: -x[0])
     for _ in range(CROSSOVERS):
         if len(scored[0][1]) <= floor:

@@ -20,11 +20,11 @@ class ChunkTable:
     """Ids and text of every distinct chunk (a run of markers and the word after it) met so far.
 
     The whole text's segmentation is its chunks' segmentations in a row, because no piece holds a
-    marker after another character; a model that has such pieces is refused. At most ``most``
-    chunks are kept; beyond that the table starts anew, which costs time and changes no result.
+    marker after another character; a model that has such pieces is refused. About ``most`` chunks
+    are kept, the first ones met, which are the common ones; others are segmented text by text.
     """
 
-    def __init__(self, model: bytes, most: int = 200_000):
+    def __init__(self, model: bytes, most: int = 100_000):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         if any(MARKER in piece.lstrip(MARKER) for piece in pieces):
@@ -36,8 +36,9 @@ class ChunkTable:
         self.most = most
         self.known: dict[str, tuple[bytes, str]] = {}
 
-    def _segment(self, chunks: list[str]) -> None:
-        """Add chunks to the table; each lacks its first marker, which the model adds itself."""
+    def _segment(self, chunks: list[str]) -> dict[str, tuple[bytes, str]]:
+        """Ids and text of chunks; each lacks its first marker, which the model adds itself."""
+        found = {}
         words = [chunk for chunk in chunks if chunk and " " not in chunk]
         if words:
             # One call for all: a piece that starts with a marker starts the next word.
@@ -45,13 +46,14 @@ class ChunkTable:
             ends = np.append(np.flatnonzero(self.marked[ids])[1:], len(ids)).tolist()
             data, start = ids.tobytes(), 0
             for word, text, end in zip(words, self.model.decode(ids.tolist()).split(" "), ends, strict=True):
-                self.known[word] = data[4 * start : 4 * end], " " + text
+                found[word] = data[4 * start : 4 * end], " " + text
                 start = end
-        for chunk in set(chunks).difference(words):  # runs of spaces
+        for chunk in [chunk for chunk in chunks if not chunk or " " in chunk]:  # runs of spaces
             ids = self.model.encode(chunk) if chunk else [self.model.piece_to_id(MARKER)]
             # A first piece in front keeps the decoder from removing the chunk's own marker.
             text = self.model.decode(self.first + ids)[1:]
-            self.known[chunk] = np.array(ids, "<u4").tobytes(), text
+            found[chunk] = np.array(ids, "<u4").tobytes(), text
+        return found
 
     def encode(self, text: str) -> tuple[bytes, str]:
         """Ids of ``text`` as little-endian 32-bit integers, without begin and end, and their text."""
@@ -62,12 +64,12 @@ class ChunkTable:
         chunks = text.split(" ")
         if "" in chunks:
             chunks = _join_runs(chunks)
-        known = self.known
-        if len(known) > self.most:
-            known.clear()
-        if new := list(set(chunks).difference(known)):
-            self._segment(new)
-        found = [known[chunk] for chunk in chunks]
+        found = list(map(self.known.get, chunks))
+        if None in found:
+            extra = self._segment(list(dict.fromkeys([chunk for chunk, own in zip(chunks, found) if own is None])))
+            if len(self.known) < self.most:
+                self.known.update(extra)
+            found = [own or extra[chunk] for chunk, own in zip(chunks, found)]
         return b"".join([ids for ids, _ in found]), "".join([part for _, part in found])[1:]
 
 
