@@ -78,3 +78,32 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data = column.buffers()[2]
     values = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
     return values[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def in_block_pairs(members: DataFrame, keys: list[str], most: int, together: int = 4000) -> DataFrame:
+    """Deal the members of each key into tasks that together compare every pair once.
+
+    Adds ``low``, ``high`` and ``block``. A key with more than ``most`` members is cut into blocks, and each
+    pair of blocks (``low``, ``high``) is a unit of its own, so no task meets a whole hot key. Keys
+    with one member are left out. ``part`` puts small units together, about ``together`` rows at a
+    time; a task tells them apart by ``keys``, ``low`` and ``high``.
+    """
+    counts = members.groupBy(*keys).agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    parts = max(1, members.count() // together)
+    dealt = members.join(counts, keys).withColumn("blocks", F.ceil(F.col("members") / most).cast("int"))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64(ROW), "blocks").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    part = F.when(F.col("blocks") > 1, F.xxhash64(*keys, "low", "high")).otherwise(F.pmod(F.xxhash64(*keys), F.lit(parts)))
+    return dealt.withColumn("part", part).drop("members", "blocks", "other")
+
+
+def units(group, keys: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """The units in one ``part``: positions of the two blocks to compare, and whether they are one."""
+    columns = [group[c].to_numpy() for c in (*keys, "low", "high")]
+    order = np.lexsort(columns)
+    new = np.any([np.diff(c[order]) != 0 for c in columns], axis=0)
+    low, high, block = (group[c].to_numpy() for c in ("low", "high", "block"))
+    for unit in np.split(order, np.flatnonzero(new) + 1):
+        same = bool(low[unit[0]] == high[unit[0]])
+        yield unit[block[unit] == low[unit]], unit[block[unit] == high[unit]], same

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.rows import ROW, Scratch, with_row_key
+from quarry.llm.rows import ROW, Scratch, in_block_pairs, units, with_row_key
 from quarry.sources.tables import load
 
 BLOCK = 1000  # vectors of one filter that a task compares with as many others at once
@@ -122,33 +122,25 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9, filters: CapFilters |
     keyed = scratch.save(with_row_key(vectors, "vec_id", "embedding"))
     passed = scratch.save(keyed.select(ROW, "embedding").mapInPandas(
         pass_filters, f"{ROW} long, size int, unit array<double>, caps array<int>"))
-    # One row per filter and length: the number of filters is fixed, whatever the data.
-    blocks = passed.select("size", F.explode("caps").alias("cap")).groupBy("size", "cap").agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    dealt = passed.withColumn("cap", F.explode("caps")).join(F.broadcast(blocks), ["size", "cap"])
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64(ROW), "blocks").cast("int"))
-    # Each block meets itself and every other block once.
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "size", "cap", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", ROW, "unit", "caps")
+    dealt = in_block_pairs(passed.withColumn("cap", F.explode("caps")), ["size", "cap"], BLOCK)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        cap, low, high = (int(group[c].iloc[0]) for c in ("cap", "low", "high"))
-        rows, units, caps = group[ROW].to_numpy(), np.array(group["unit"].tolist()), group["caps"].tolist()
-        left = np.flatnonzero(group["block"].to_numpy() == low)
-        right = np.flatnonzero(group["block"].to_numpy() == high)
-        i, j = np.nonzero(units[left] @ units[right].T >= least)
-        a, b = left[i], right[j]
-        once = a < b if low == high else np.ones(len(a), bool)
-        i, j, a, b = i[once], j[once], a[once], b[once]
-        if len(a):
-            new = ~_earlier([caps[k] for k in left], [caps[k] for k in right], i, j, cap)
-            a, b = a[new], b[new]
-        counts = np.bincount(a, minlength=len(rows)) + np.bincount(b, minlength=len(rows))
+        rows, caps, cap = group[ROW].to_numpy(), group["caps"].tolist(), group["cap"].to_numpy()
+        vectors, found = group["unit"].tolist(), [np.zeros((0, 2), np.int64)]
+        for left, right, same in units(group, ["size", "cap"]):
+            near = np.array([vectors[k] for k in left]) @ np.array([vectors[k] for k in right]).T >= least
+            i, j = np.nonzero(np.triu(near, 1) if same else near)
+            if len(i):
+                new = ~_earlier([caps[k] for k in left], [caps[k] for k in right], i, j, cap[left[0]])
+                found.append(np.stack([left[i[new]], right[j[new]]], axis=1))
+        # A vector may stand in several filters of this task; its row number makes it one.
+        own, at = np.unique(rows, return_inverse=True)
+        a, b = at[np.concatenate(found)].T
+        counts = np.bincount(a, minlength=len(own)) + np.bincount(b, minlength=len(own))
         linked = np.flatnonzero(counts)
-        root = _stars(len(rows), a, b)
-        return pd.DataFrame({ROW: rows[linked], "near": rows[root[linked]], "n": counts[linked]})
+        return pd.DataFrame({ROW: own[linked], "near": own[_stars(len(own), a, b)[linked]], "n": counts[linked]})
 
-    found = scratch.save(dealt.groupBy("size", "cap", "low", "high").applyInPandas(compare, f"{ROW} long, near long, n long"))
+    found = scratch.save(dealt.groupBy("part").applyInPandas(compare, f"{ROW} long, near long, n long"))
     counts = found.groupBy(ROW).agg(F.sum("n").alias("n"))
     reached = connected_components(found.select(F.col(ROW).alias("a"), F.col("near").alias("b")), scratch)
     members = reached.unionByName(reached.select(F.col("root").alias("node"), "root").distinct())
