@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.rows import ROW, Scratch, slices, text_bytes, with_row_key
+from quarry.llm.rows import ROW, Scratch, compressed_texts, slices, text_bytes, unpacked, with_row_key
 from quarry.sources.tables import load
 
 SPAN = 400  # bytes of a repeated string
@@ -21,7 +21,7 @@ CHUNK = 1 << 20  # positions hashed at once
 GROUP = 2000  # texts sorted together, on average; far larger groups are counted instead
 
 _RANDOM = np.random.default_rng(11)
-_BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+_BYTE, _OTHER_BYTE = _RANDOM.integers(1, 2**63, (2, 256), dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -31,9 +31,9 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(powers, dtype=np.uint64)
 
 
-def prefix_hashes(data: np.ndarray, powers: np.ndarray) -> np.ndarray:
-    """Polynomial hashes of every prefix, modulo 2^64."""
-    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * powers[: len(data)], dtype=np.uint64)])
+def prefix_hashes(data: np.ndarray, powers: np.ndarray, values: np.ndarray = _BYTE) -> np.ndarray:
+    """Polynomial hashes of every prefix, modulo 2^64, with a random number for each byte value."""
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * powers[: len(data)], dtype=np.uint64)])
 
 
 def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -52,7 +52,8 @@ def find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     Every ``SPAN``-byte string has an anchor, its gram with the smallest hash, at a place that depends
     on the string alone. Neighbouring starts with one anchor form a stretch; ``core`` hashes the
-    bytes that all its strings share, so strings can be equal only if their cores are.
+    bytes that all its strings share, so strings can be equal only if their cores are. ``own`` hashes
+    the whole stretch another way; together they tell equal stretches.
     """
     powers, inverse = _powers(_BASE, CHUNK + SPAN), _powers(pow(_BASE, -1, 2**64), CHUNK + SPAN)
     shared = SPAN - REACH + 1
@@ -78,10 +79,12 @@ def find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 first, last = np.append(0, new), np.append(new, len(starts)) - 1
                 core = anchor[first] - REACH * step[first]
                 key = (sums[core + shared] - sums[core]) * inverse[core] + step[first].astype(np.uint64)
+                sums = prefix_hashes(own, powers, _OTHER_BYTE)
+                whole = (sums[starts[last] + SPAN] - sums[starts[first]]) * inverse[starts[first]]
                 yield pa.RecordBatch.from_pydict({
-                    ROW: rows[source[first]], "start": starts[first] + origin - offsets[source[first]],
-                    "stop": starts[last] + origin - offsets[source[first]] + SPAN,
-                    "lead": (core - starts[first]).astype(np.int32), "core": key.view(np.int64)})
+                    ROW: rows[source[first]], "start": (starts[first] + origin - offsets[source[first]]).astype(np.int32),
+                    "more": (last - first).astype(np.int16), "lead": (core - starts[first]).astype(np.int16),
+                    "core": key.view(np.int64), "own": whole.view(np.int64)})
 
 
 def common_length(sums: np.ndarray, powers: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -165,7 +168,22 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
     starts = repeated_starts(group["text"].tolist(), group["lead"].to_numpy(), group["core"].to_numpy())
     some = [i for i, s in enumerate(starts) if len(s)]
     runs = [_runs(starts[i]) for i in some]
-    return group.iloc[some][["core", "own"]].assign(first=[r[0] for r in runs], last=[r[1] for r in runs])
+    return group.iloc[some][KIND].assign(first=[r[0] for r in runs], last=[r[1] for r in runs])
+
+
+KIND = ["core", "own", "lead", "more"]  # equal stretches agree in these
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the stretches that are asked for in each text."""
+    for batch in batches:
+        for part in slices(batch, "packed"):
+            found, texts = [], []
+            for text, own in zip(unpacked(part.column("packed")), part.column("stretches").to_pylist()):
+                found += own
+                texts += [text[s["start"] : s["start"] + s["more"] + SPAN] for s in own]
+            kinds = pa.Table.from_pylist(found, pa.schema([("core", pa.int64()), ("own", pa.int64()), ("lead", pa.int16()), ("more", pa.int16())]))
+            yield from kinds.append_column("text", pa.array(texts, pa.binary())).combine_chunks().to_batches()
 
 
 def repeated_spans(docs: DataFrame, scratch: Scratch) -> DataFrame:
@@ -174,52 +192,38 @@ def repeated_spans(docs: DataFrame, scratch: Scratch) -> DataFrame:
     Returns ``row`` and ``spans``, an array of (``begin``, ``end``) that may overlap, for the rows that
     have any. Matches may overlap and may lie in one text; they never cross texts.
     """
-    texts = with_row_key(docs, F.coalesce("text", F.lit("")).alias("text"))
-    stretches = texts.where(F.octet_length("text") >= SPAN).mapInArrow(
-        find_stretches, f"{ROW} long, start long, stop long, lead int, core long")
-    stretches = scratch.save(stretches)
-    common = stretches.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
-    wanted = stretches.join(common.hint("merge"), "core").groupBy(ROW).agg(
-        F.collect_list(F.struct("start", "stop", "lead", "core")).alias("stretches"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                found = [[] for _ in range(6)]
-                for row, text, own in zip(*(part.column(c).to_pylist() for c in (ROW, "text", "stretches"))):
-                    data = text.encode()
-                    for s in own:
-                        piece = data[s["start"] : s["stop"]]
-                        digest = hashlib.blake2b(piece, digest_size=16).digest()
-                        for column, value in zip(found, (row, s["start"], s["lead"], s["core"], digest, piece)):
-                            column.append(value)
-                types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(found, types)],
-                                                 names=[ROW, "start", "lead", "core", "own", "text"])
-
-    pieces = scratch.save(texts.join(wanted.hint("merge"), ROW).mapInArrow(
-        cut, f"{ROW} long, start long, lead int, core long, own binary, text binary"))
-    # Copies of a whole stretch are counted, and one of them stands for all.
-    kinds = pieces.groupBy("core", "lead", "own").agg(F.count(F.lit(1)).alias("n"), F.max("text").alias("text"))
-    kinds = scratch.save(kinds)
-    whole = kinds.where("n > 1").select(
-        "core", "own", F.array(F.lit(0)).alias("first"), F.array((F.length("text") - SPAN).cast("int")).alias("last"))
+    long_ = with_row_key(docs, "text").where(F.octet_length("text") >= SPAN)
+    stretches = scratch.save(long_.mapInArrow(
+        find_stretches, f"{ROW} long, start int, more short, lead short, core long, own long"))
+    shared = stretches.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+    common = scratch.save(stretches.join(shared.hint("merge"), "core"))
+    scratch.drop(stretches)
+
+    # Equal stretches are counted; one of each kind stands for all where kinds must be compared.
+    kinds = scratch.save(common.groupBy(*KIND).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(ROW, "start")).alias("at")))
+    whole = kinds.where("n > 1").select(*KIND, F.array(F.lit(0)).alias("first"), F.array(F.col("more").cast("int")).alias("last"))
     sizes = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"))
-    mixed = kinds.join(sizes.where("kinds > 1 AND least = 1").select("core", "kinds"), "core")
+    wanted = kinds.join(sizes.where("kinds > 1 AND least = 1").select("core"), "core").groupBy(f"at.{ROW}").agg(
+        F.collect_list(F.struct("at.start", *KIND)).alias("stretches"))
+    texts = compressed_texts(docs, F.lit(0)).select(ROW, "packed")
+    mixed = scratch.save(texts.join(wanted.hint("merge"), ROW).mapInArrow(
+        _cut, "core long, own long, lead short, more short, text binary"))
+    mixed = mixed.join(sizes.select("core", "kinds"), "core")
+
     groups = max(1, kinds.count() // GROUP)
-    sorted_ = mixed.where(F.col("kinds") <= GROUP).groupBy(F.pmod(F.xxhash64("core"), F.lit(groups)).alias("group")).applyInPandas(
-        _compare, "core long, own binary, first array<int>, last array<int>")
-    # Very many texts around one core: their strings are counted, which needs no common task.
-    strings = mixed.where(F.col("kinds") > GROUP).select(
-        "core", "own", "text", F.explode(F.sequence(F.lit(0), F.length("text") - SPAN)).alias("at"))
-    strings = strings.select("core", "own", "at", F.expr(f"substring(text, at + 1, {SPAN})").alias("string"))
+    result = "core long, own long, lead short, more short, first array<int>, last array<int>"
+    compared = mixed.where(F.col("kinds") <= GROUP).groupBy(
+        F.pmod(F.xxhash64("core"), F.lit(groups)).alias("group")).applyInPandas(_compare, result)
+    # Very many kinds around one core: their strings are counted, which needs no common task.
+    strings = mixed.where(F.col("kinds") > GROUP).select(*KIND, "text", F.explode(F.sequence(F.lit(0), F.col("more").cast("int"))).alias("at"))
+    strings = strings.select(*KIND, "at", F.expr(f"substring(text, at + 1, {SPAN})").alias("string"))
     twice = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
-    counted = strings.join(twice, "string").select("core", "own", F.array("at").alias("first"), F.array("at").alias("last"))
-    found = whole.unionByName(sorted_).unionByName(counted)
-    spans = pieces.select(ROW, "start", "core", "own").join(found, ["core", "own"])
-    return spans.select(ROW, F.explode(F.arrays_zip("first", "last")).alias("run"), "start").groupBy(ROW).agg(
-        F.collect_list(F.struct((F.col("start") + F.col("run.first")).alias("begin"),
-                                (F.col("start") + F.col("run.last") + SPAN).alias("end"))).alias("spans"))
+    counted = strings.join(twice, "string").select(*KIND, F.array("at").alias("first"), F.array("at").alias("last"))
+
+    found = whole.unionByName(compared).unionByName(counted)
+    spans = common.join(found, KIND).select(ROW, "start", F.explode(F.arrays_zip("first", "last")).alias("run"))
+    return spans.groupBy(ROW).agg(F.collect_list(F.struct(
+        (F.col("start") + F.col("run.first")).alias("begin"), (F.col("start") + F.col("run.last") + SPAN).alias("end"))).alias("spans"))
 
 
 def merge_spans(spans: list[dict]) -> list[tuple[int, int]]:
@@ -233,27 +237,30 @@ def merge_spans(spans: list[dict]) -> list[tuple[int, int]]:
     return merged
 
 
-def map_kept(docs: DataFrame, schema, columns: Callable[[pa.RecordBatch, list, list], pa.RecordBatch]) -> DataFrame:
-    """Remove repeated passages and build a result from each batch, its removed spans and kept bytes.
+def map_kept(docs: DataFrame, added: str, describe: Callable[[bytes | None, list, bytes], tuple]) -> DataFrame:
+    """Remove repeated passages; ``describe`` gives the ``added`` columns of each text.
 
-    Each row of ``docs`` arrives as struct ``doc``. A null text counts as empty.
+    It gets the text's bytes, the removed spans and the bytes that are left. The other columns of ``docs``
+    come back in a struct ``doc``.
     """
     spans = repeated_spans(docs, Scratch(docs.sparkSession))
-    rows = with_row_key(docs, F.struct("*").alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
-    joined = rows.join(spans.hint("merge"), ROW, "left").select("doc", "text", "spans")
+    rows = compressed_texts(docs, *(c for c in docs.columns if c != "text"))
+    joined = rows.join(spans.hint("merge"), ROW, "left").select("doc", "packed", "spans")
+    schema = joined.select("doc", *(F.lit(None).cast(c.split()[1]).alias(c.split()[0]) for c in added.split(", "))).schema
+    types = pa.schema([(c.split()[0], {"long": pa.int64(), "string": pa.string()}[c.split()[1]]) for c in added.split(", ")])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
-                removed, kept = [], []
-                for text, own in zip(part.column("text").to_pylist(), part.column("spans").to_pylist()):
-                    data, merged, at, left = text.encode(), merge_spans(own or []), 0, []
+            for part in slices(batch, "packed"):
+                found = []
+                for data, own in zip(unpacked(part.column("packed")), part.column("spans").to_pylist()):
+                    merged, at, left = merge_spans(own or []), 0, []
                     for begin, end in merged:
                         left.append(data[at:begin])
                         at = end
-                    removed.append(merged)
-                    kept.append(b"".join([*left, data[at:]]))
-                yield columns(part, removed, kept)
+                    found.append(describe(data, merged, b"".join([*left, (data or b"")[at:]])))
+                columns = [pa.array(values, kind) for values, kind in zip(zip(*found), types.types)]
+                yield pa.RecordBatch.from_arrays([part.column("doc"), *columns], names=["doc", *types.names])
 
     return joined.mapInArrow(apply, schema)
 
@@ -264,26 +271,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     All its occurrences go. A character cut in two goes entirely, a null text stays null, and a text
     that is repeated as a whole becomes empty.
     """
-    def columns(part: pa.RecordBatch, removed: list, kept: list) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [part.column("doc"), pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string())], names=["doc", "kept"])
-
-    schema = docs.select(F.struct("*").alias("doc"), F.lit("").alias("kept")).schema
-    result = map_kept(docs, schema, columns)
-    return result.select(*(
-        F.when(F.col("doc.text").isNotNull(), F.col("kept")).alias("text") if c == "text" else F.col("doc").getField(c).alias(c)
-        for c in docs.columns))
+    result = map_kept(docs, "kept string", lambda data, removed, kept: (None if data is None else kept.decode("utf-8", "ignore"),))
+    return result.select(*(F.col("kept").alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is repeated elsewhere, and a digest of what is left."""
-    def columns(part: pa.RecordBatch, removed: list, kept: list) -> pa.RecordBatch:
-        gone = [sum(end - begin for begin, end in spans) for spans in removed]
-        return pa.RecordBatch.from_arrays(
-            [part.column("doc").field("doc_id"), pa.array([len(k) + n for k, n in zip(kept, gone)], pa.int64()), pa.array(gone, pa.int64()),
-             pa.array([len(spans) for spans in removed], pa.int64()), pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())],
-            names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+    def describe(data: bytes | None, removed: list, kept: bytes) -> tuple:
+        return len(data or b""), sum(end - begin for begin, end in removed), len(removed), hashlib.sha256(kept).hexdigest()
 
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    return map_kept(docs, schema, columns)
+    return map_kept(docs, "n_bytes long, n_removed long, n_spans long, kept_sha256 string", describe).select("doc.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

@@ -7,6 +7,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +81,28 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def compressed_texts(docs: DataFrame, *columns: Column) -> DataFrame:
+    """Row key, ``columns`` in a struct ``doc``, and ``text`` as Zstandard data, which halves a later shuffle."""
+    rows = with_row_key(docs, F.struct(*columns).alias("doc"), "text")
+    schema = rows.drop("text").schema.add("packed", "binary")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack_one = zstandard.ZstdCompressor(3).compress
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                texts = [None if t is None else pack_one(t.encode()) for t in part.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(texts, pa.binary())], names=[ROW, "doc", "packed"])
+
+    return rows.mapInArrow(pack, schema)
+
+
+def unpacked(texts: pa.Array) -> list[bytes | None]:
+    """UTF-8 bytes of a column that :func:`compressed_texts` made."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    return [None if t is None else unpack(t) for t in texts.to_pylist()]
+
+
 def in_block_pairs(members: DataFrame, keys: list[str], most: int, together: int = 4000) -> DataFrame:
     """Deal the members of each key into tasks that together compare every pair once.
 

@@ -52,7 +52,8 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
             found.append(np.unique(joined[start : stop - WORDS + 1]))
         elif stop > start:  # the few words there are form one shingle, which no longer text has
             few = words[start:stop]
-            found.append(_mixed(np.array([(few * _MIX[: len(few)]).sum() + _MIX[WORDS] * np.uint64(len(few))], np.uint64)))
+            terms = np.append(few * _MIX[: len(few)], _MIX[WORDS:] * np.uint64(len(few)))
+            found.append(_mixed(terms.sum(keepdims=True)))
         else:
             found.append(joined[:0])
     return found
