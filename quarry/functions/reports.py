@@ -23,13 +23,16 @@ _AS_TEXT = ", ".join(f"{name} string" for name in COUNT_FIELDS)
 
 
 def report_is_valid(text: Column) -> Column:
-    """True when the text is a JSON object (strict JSON: double quotes, complete)."""
+    """True when the text is one JSON object and nothing else (strict JSON: double quotes, complete)."""
     strict = F.from_json(text, "_corrupt string", _STRICT)
+    # The parser stops after the first value; inside an array, anything that follows is an error.
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<_none:string>>", {**_PLAIN, "mode": "PERMISSIVE"})) == 1
     return (
         text.isNotNull()
         & F.json_object_keys(text).isNotNull()
         & strict.isNotNull()
         & strict["_corrupt"].isNull()
+        & F.coalesce(alone, F.lit(False))
     ).alias("valid")
 
 
@@ -41,7 +44,7 @@ def parse_report(text: Column) -> Column:
     for name in REPORT_FIELDS:
         if name in COUNT_FIELDS:
             digits = as_text[name]
-            from_string = F.when(digits.rlike(r"^[0-9]+$"), digits.try_cast("bigint"))
+            from_string = F.when(digits.rlike(r"^[0-9]+\z"), digits.try_cast("bigint"))
             fields.append(F.coalesce(typed[name], from_string).alias(name))
         else:
             fields.append(typed[name].alias(name))

@@ -25,7 +25,7 @@ def mask_where(condition: Column, value: Column) -> Column:
 
 def is_integer_text(value: Column) -> Column:
     """True when the text is an optional sign followed by digits only."""
-    return value.rlike(r"^[+-]?[0-9]+$")
+    return value.rlike(r"^[+-]?[0-9]+\z")
 
 
 def integer_from_text(value: Column) -> Column:

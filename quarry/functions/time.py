@@ -27,7 +27,7 @@ def day_of_week(ts: Column) -> Column:
 
 def parse_us_date(text: Column) -> Column:
     """Month/day/year text, zero padding optional, to a date; anything else gives NULL."""
-    return F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(text, "M/d/yyyy"))
+    return F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), F.try_to_date(text, "M/d/yyyy"))
 
 
 def parse_clock_time(text: Column) -> Column:
@@ -36,8 +36,8 @@ def parse_clock_time(text: Column) -> Column:
     ``24:00`` and ``24:00:00`` mean midnight and become ``00:00:00`` (the date is not moved).
     Other text, and out-of-range hours or minutes, become NULL.
     """
-    short = text.rlike(r"^[0-9]{1,2}:[0-9]{2}$")
-    full = text.rlike(r"^[0-9]{1,2}:[0-9]{2}:[0-9]{2}$")
+    short = text.rlike(r"^[0-9]{1,2}:[0-9]{2}\z")
+    full = text.rlike(r"^[0-9]{1,2}:[0-9]{2}:[0-9]{2}\z")
     return (
         F.when(text.isin("24:00", "24:00:00"), F.lit("00:00:00"))
         .when(short, F.date_format(F.try_to_timestamp(text, F.lit("H:mm")), "HH:mm:ss"))

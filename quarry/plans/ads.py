@@ -25,7 +25,7 @@ from quarry.operators import models
 from quarry.operators.aggregate import count_equal, pairwise_corr, with_total_share
 from quarry.operators.prepare import sample_rows, scale_and_fill, split_by_draw
 from quarry.operators.ranking import top_k, top_k_per_group
-from quarry.plans.common import source_scope
+from quarry.plans.common import lasting_store, source_scope
 from quarry.plans.sessions import country_traffic
 from quarry.sources.store import Store
 from quarry.sources.tables import load, table_path
@@ -47,7 +47,7 @@ COMPLEX_FEATURES = ("score", "CTR", "click_num", "score_null", "view_num", "purc
 
 
 def _store(spark: SparkSession, data_dir: str, store_root: str | None, *params: object) -> Store:
-    return Store(spark, store_root, NAMESPACE, source_scope(NAMESPACE, data_dir, *params))
+    return Store(spark, store_root, NAMESPACE, source_scope(spark, NAMESPACE, data_dir, *params))
 
 
 # -- reports ------------------------------------------------------------------------------
@@ -188,10 +188,8 @@ def integrate(trends: DataFrame, coverage: DataFrame, funnel: DataFrame, traffic
     """
     # Each trend row fans out to (coverage rows of its code) x (ads of its country) rows, so the
     # output can be hundreds of times the input. Spread the input over at least the cluster's
-    # parallelism so the expansion and the write of the result run in parallel.
-    parallelism = trends.sparkSession.sparkContext.defaultParallelism
-    if trends.rdd.getNumPartitions() < parallelism:
-        trends = trends.repartition(parallelism)
+    # parallelism, evenly, so the expansion and the write of the result run in parallel.
+    trends = trends.repartition(2 * trends.sparkSession.sparkContext.defaultParallelism)
     a = trends.alias("a")
     b = coverage.alias("b")
     c = funnel.alias("c")
@@ -211,9 +209,7 @@ def integrate(trends: DataFrame, coverage: DataFrame, funnel: DataFrame, traffic
 
 def integrate_long(trends: DataFrame, coverage: DataFrame, actions: DataFrame, traffic: DataFrame) -> DataFrame:
     """The earlier integrated form: geo coverage joined by country name, per-action ad counts."""
-    parallelism = trends.sparkSession.sparkContext.defaultParallelism
-    if trends.rdd.getNumPartitions() < parallelism:
-        trends = trends.repartition(parallelism)
+    trends = trends.repartition(2 * trends.sparkSession.sparkContext.defaultParallelism)
     a, b, c, d = trends.alias("a"), coverage.alias("b"), actions.alias("c"), traffic.alias("d")
     joined = (
         a.join(b, F.col("a.country_name") == F.col("b.country_name"), "left")
@@ -323,10 +319,10 @@ def dashboard_top_terms(integrated: DataFrame, ad_ids: Sequence[str] | None = No
     if countries is not None:
         rows = rows.where(F.col("country").isin(list(countries)))
     week = F.col("week") if by_week else F.lit(None).cast("date")
-    # Scores carry three decimals; averaging them as decimals keeps equal means exactly equal,
+    # Scores carry three decimals; summing whole thousandths keeps equal means exactly equal,
     # so ties rank as ties whatever the summation order.
     groups = rows.groupBy("country", week.alias("week"), "term").agg(
-        F.avg(F.col("score").cast("decimal(18,3)")).cast("double").alias("mean_score"))
+        (F.sum(F.round(F.col("score") * 1000).cast("long")) / F.count("score") / 1000).alias("mean_score"))
     ranked = top_k_per_group(groups, ["country", "week"], [F.desc_nulls_last("mean_score")], k)
     return ranked.select("country", "week", "term", "mean_score", "rank")
 
@@ -376,17 +372,18 @@ def ad_performance_parse(spark: SparkSession, data_dir: str, store_root: str | N
     parsed = parse_reports(load(spark, data_dir, "ad_performance"))
     store.save(parsed.where(~F.col("valid")).select("ad_id", "report_date", "raw"), "ad_performance_rejects")
     valid = parsed.where("valid").select("ad_id", "report_date", "ad_performance")
-    store.save(valid, "ad_performance_parsed", fmt="json")
-    return store.spark.read.schema(f"ad_id string, report_date date, ad_performance {REPORT_TYPE}") \
-        .json(store.path("ad_performance_parsed"))
+    return store.save(valid, "ad_performance_parsed", fmt="json")
 
 
-def ad_performance_latest(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Upsert the reports into the stored latest-report-per-ad table and return it."""
-    store = _store(spark, data_dir, store_root)
+def ad_performance_latest(spark: SparkSession, data_dir: str, store_root: str | None = None,
+                          target: str | None = None) -> DataFrame:
+    """Upsert the reports into the stored latest-report-per-ad table and return it.
+
+    Batches from several folders feed one table when they name the same ``target``.
+    """
+    store = lasting_store(spark, store_root, NAMESPACE, data_dir, target)
     batch = parse_reports(load(spark, data_dir, "ad_performance")).where("valid")
-    merged = merge_latest(store.current_version("ad_reports_latest"), batch)
-    return store.commit_version(merged, "ad_reports_latest")
+    return store.merge("ad_reports_latest", lambda current: merge_latest(current, batch))
 
 
 def ad_funnel_job(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
@@ -505,7 +502,7 @@ def split_tables(spark: SparkSession, data_dir: str, store_root: str | None = No
     store = _store(spark, data_dir, store_root)
     name = f"integrated_split_s{seed}"
     drawn = store.stage(name, lambda: split_integrated(integrated, seed), partition_by=["split"])
-    path = store.path(name)
+    path = store.location(name)
     store.register_view("integrated_train", path, "split = 'train'")
     store.register_view("integrated_test", path, "split = 'test'")
     return {"train": drawn.where(F.col("split") == "train"), "test": drawn.where(F.col("split") == "test"),
@@ -522,13 +519,13 @@ def _conversion_model(spark: SparkSession, data_dir: str, store_root: str | None
     sides = split_tables(spark, data_dir, store_root, seed)
     store = _store(spark, data_dir, store_root)
     key = f"{name}_s{seed}"
-    path = store.path(f"models/{key}")
-    if key in store.recorded("model"):
+    if path := store.recorded("model").get(key):
         model = models.load_model(path)
     else:
+        path = store.new_folder(f"models/{key}")
         model = models.fit_linear(with_label(sides["train"]), "_conversions", features)
         models.save_model(model, path)
-        store.record("model", [key])
+        store.record("model", [key], path)
     test = with_label(sides["test"]).where(F.col("_conversions").isNotNull())
     return model, test
 
@@ -589,7 +586,7 @@ def conversion_model_by_ad_split(spark: SparkSession, data_dir: str, store_root:
     test = drawn.where(F.col("_side") == "test")
     store = _store(spark, data_dir, store_root)
     model = models.fit_linear(train, "_conversions", COMPLEX_FEATURES)
-    models.save_model(model, store.path(f"models/conversion_by_ad_s{seed}"))
+    models.save_model(model, store.new_folder(f"models/conversion_by_ad_s{seed}"))
     metrics = models.evaluate(models.predict(model, test, "_predicted"), "_conversions", "_predicted", places=3)
     train_ads, test_ads = drawn.agg(
         F.count_distinct(F.when(F.col("_side") == "train", F.col("ad_id"))),
@@ -678,7 +675,7 @@ def ad_events_validate(spark: SparkSession, data_dir: str, store_root: str | Non
     checked = validate_events(load(spark, data_dir, "ad_events"), load(spark, data_dir, "ad_performance"))
     outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     store.save(checked.withColumn("outcome", outcome), "ad_events_checked", partition_by=["outcome"])
-    path = store.path("ad_events_checked")
+    path = store.location("ad_events_checked")
     store.register_view("ad_events_clean", path, "outcome = 'accepted'")
     rejects = store.register_view("ad_events_rejects", path, "outcome = 'rejected'")
     return rejects.select("log_id", "ad_id", "user_action", "country", "reason")

@@ -16,8 +16,8 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from quarry.functions.numeric import ratio
 from quarry.functions.time import parse_clock_time, parse_us_date
-from quarry.plans.common import source_scope
-from quarry.sources.files import read_csv_folders, write_csv
+from quarry.plans.common import lasting_store, source_scope
+from quarry.sources.files import MULTILINE_CSV_OPTIONS, read_csv_folders, write_csv
 from quarry.sources.store import Store
 from quarry.sources.tables import load
 
@@ -245,11 +245,14 @@ def tail_rotations(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
         .withColumn("_prev_dest", F.lag("destination").over(order))
         .withColumn("_prev_arrival_delay", F.lag("arrival_delay").over(order))
     )
-    inbound = F.when(F.col("_prev_dest") == F.col("origin"), F.greatest(F.col("_prev_arrival_delay"), F.lit(0)))
+    # Unknown delays stay unknown: greatest and least alone would skip them.
+    inbound = F.when((F.col("_prev_dest") == F.col("origin")) & F.col("_prev_arrival_delay").isNotNull(),
+                     F.greatest(F.col("_prev_arrival_delay"), F.lit(0)))
+    propagated = F.when(F.col("inbound_delay").isNotNull() & F.col("departure_delay").isNotNull(),
+                        F.least(F.col("inbound_delay"), F.greatest(F.col("departure_delay"), F.lit(0))))
     return (
         chained.withColumn("inbound_delay", inbound.cast("long"))
-        .withColumn("propagated_delay",
-                    F.least(F.col("inbound_delay"), F.greatest(F.col("departure_delay"), F.lit(0))).cast("long"))
+        .withColumn("propagated_delay", propagated.cast("long"))
         .select("tail_no", "date", "leg", "carrier_code", "flight_no", "origin", "destination",
                 "scheduled_departure", "departure_delay", "arrival_delay", "inbound_delay",
                 "propagated_delay", "reported_late_aircraft_mins")
@@ -259,16 +262,16 @@ def tail_rotations(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
 # -- jobs -----------------------------------------------------------------------------------
 
 def _store(spark: SparkSession, data_dir: str, store_root: str | None) -> Store:
-    return Store(spark, store_root, NAMESPACE, source_scope(NAMESPACE, data_dir))
+    return Store(spark, store_root, NAMESPACE, source_scope(spark, NAMESPACE, data_dir))
 
 
 def ingest(spark: SparkSession, raw: DataFrame, kind: str, store: Store) -> DataFrame:
     """Normalise raw rows, write them as CSV with a header partitioned by airport, register the
     table ``flights.<kind>`` and store the per-file row counts as ``flights.<kind>_file_counts``."""
     clean = normalise(raw, kind)
-    path = store.path(kind)
-    write_csv(clean, path, partition_by=["airport"], mode="overwrite")  # replaces this job's own table
-    store.register(kind, path, fmt="csv", options={"header": "true", "escape": '"'}, schema=declared_schema(kind))
+    path = store.new_folder(kind)
+    write_csv(clean, path, partition_by=["airport"])
+    store.register(kind, path, fmt="csv", options=MULTILINE_CSV_OPTIONS, schema=declared_schema(kind))
     counts = raw.groupBy("source_file").agg(F.count(F.lit(1)).cast("long").alias("rows"))
     total = raw.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
         F.lit(None).cast("string").alias("source_file"), "rows")
@@ -297,17 +300,20 @@ def ingest_by_airport(raw: DataFrame, kind: str, store: Store, name: str,
     written one.
     """
     path = store.path(name)
-    done = set(store.recorded(f"{name}_airport"))
-    # One row per airport: the number of airports bounds what reaches the driver.
-    airports = sorted(r["airport"] for r in raw.select("airport").distinct().collect())
-    pending = [a for a in airports if a not in done]
+    done = store.recorded(f"{name}_airport")
+    # One row per airport: the number of airports bounds what reaches the driver. An airport is
+    # done only as long as its rows are those that were ingested.
+    content = F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))
+    now = {r[0]: f"{r[1]}_{r[2]}" for r in raw.groupBy("airport").agg(F.count(F.lit(1)), content).collect()}
+    airports = sorted(now)
+    pending = [a for a in airports if done.get(a) != now[a]]
     size = airports_per_job or max(len(pending), 1)
     for start in range(0, len(pending), size):
         group = pending[start:start + size]
         part = normalise(raw.where(F.col("airport").isin(group)), kind)
         (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("airport").parquet(path))
-        store.record(f"{name}_airport", group)
+        store.record_rows([(f"{name}_airport", a, now[a]) for a in group])
     schema = declared_schema(kind)
     if not airports:
         return store.spark.createDataFrame([], schema)
@@ -315,7 +321,7 @@ def ingest_by_airport(raw: DataFrame, kind: str, store: Store, name: str,
 
 
 def flight_ingest_resume(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    store = _store(spark, data_dir, store_root)
+    store = lasting_store(spark, store_root, NAMESPACE, data_dir)
     return ingest_by_airport(load(spark, data_dir, "departures"), "departures", store, "departures_by_airport")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import mask_edges, mask_where
 from quarry.operators.aggregate import pairwise_corr, with_total_share
-from quarry.plans.common import source_scope
+from quarry.plans.common import lasting_store, source_scope
 from quarry.sources.store import Store
 from quarry.sources.tables import load
 
@@ -23,7 +23,7 @@ def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, data_dir: str, store_root: str | None) -> Store:
-    return Store(spark, store_root, NAMESPACE, source_scope(NAMESPACE, data_dir))
+    return Store(spark, store_root, NAMESPACE, source_scope(spark, NAMESPACE, data_dir))
 
 
 # -- transformations ------------------------------------------------------------------------
@@ -190,37 +190,31 @@ def session_outcomes_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_country_summary(store: Store, sessions: DataFrame, days: list | None = None) -> DataFrame:
-    """Merge the session counts of not-yet-applied daily batches into the stored summary.
+    """Merge daily batches of sessions into the stored summary.
 
-    A batch is the set of sessions starting on one UTC day. Pending batches are counted
-    together, added to the current summary and written as a new version; the version and the
-    applied days are then recorded in one ledger write, so a stopped run applies nothing and a
-    rerun of applied days adds nothing. ``days`` limits the run to some batches.
+    A batch is the set of sessions starting on one UTC day. Counts are kept per day and country, and
+    a day that arrives again is replaced whole, so neither a rerun nor late sessions of a known day
+    count twice or get lost. ``days`` limits the run to some batches.
     """
     dated = session_day(sessions)
-    applied = set(store.recorded("applied_day"))
-    # One row per day present: bounded by the calendar span, not by the data volume.
-    present = [r["batch_day"].isoformat() for r in dated.select("batch_day").distinct().collect()
-               if r["batch_day"] is not None]
-    wanted = [d for d in present if days is None or d in {str(x) for x in days}]
-    pending = sorted(d for d in wanted if d not in applied)
-    current = store.current_version("country_summary")
-    if not pending:
-        if current is not None:
-            return current
-        pending_filter = F.lit(False)
-    else:
-        pending_filter = F.col("batch_day").isin([F.lit(d).cast("date") for d in pending])
-    delta = country_session_counts(dated.where(pending_filter))
-    if current is not None:
-        delta = current.unionByName(delta)
-    merged = delta.groupBy("country").agg(F.sum("session_count").cast("long").alias("session_count"))
-    return store.commit_version(merged, "country_summary",
-                                extra=[("applied_day", day, None) for day in pending])
+    if days is not None:
+        dated = dated.where(F.col("batch_day").isin([F.lit(str(d)).cast("date") for d in days]))
+    batch = dated.groupBy("batch_day", F.col("geoNetwork.country").alias("country")).agg(
+        F.count(F.lit(1)).cast("long").alias("session_count"))
+
+    def combine(current: DataFrame | None) -> DataFrame:
+        if current is None:
+            return batch
+        fresh = batch.select(F.col("batch_day").alias("_day")).distinct()
+        return current.join(fresh, F.col("batch_day").eqNullSafe(F.col("_day")), "left_anti").unionByName(batch)
+
+    merged = store.merge("country_days", combine)
+    summary = merged.groupBy("country").agg(F.sum("session_count").cast("long").alias("session_count"))
+    return store.save(summary, "country_summary")
 
 
 def country_summary_refresh(spark: SparkSession, data_dir: str, store_root: str | None = None,
-                            days: list | None = None) -> DataFrame:
-    """Keep the per-country session summary current by merging unapplied daily batches."""
-    store = _store(spark, data_dir, store_root)
+                            days: list | None = None, target: str | None = None) -> DataFrame:
+    """Keep the per-country session summary current by merging daily batches."""
+    store = lasting_store(spark, store_root, NAMESPACE, data_dir, target)
     return refresh_country_summary(store, _sessions(spark, data_dir), days)

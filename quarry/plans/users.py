@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.time import parse_iso_utc
 from quarry.functions.text import utf8_text
 from quarry.functions.time import iso_utc_text
 from quarry.operators.cells import (
     CELL_COLUMNS, cells_from_columns, collapse_coordinates, latest_values, nest_cells, upsert_cells,
 )
 from quarry.operators.ranking import top_k
-from quarry.plans.common import source_scope
-from quarry.sources.store import Store
+from quarry.plans.common import lasting_store
 from quarry.sources.tables import load
 
 NAMESPACE = "users"
@@ -31,10 +31,6 @@ LATEST_COLUMNS = {
 }
 
 
-def _store(spark: SparkSession, data_dir: str, store_root: str | None) -> Store:
-    return Store(spark, store_root, NAMESPACE, source_scope(NAMESPACE, data_dir))
-
-
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "user_cells")
 
@@ -109,7 +105,7 @@ def login_pairs(cells: DataFrame, activity: DataFrame) -> DataFrame:
     """Distinct (user_name, login time) pairs from both sources."""
     latest = latest_cell_values(cells)
     from_cells = latest.where(F.col("activity") == F.lit("login")).select(
-        F.col("user_name"), F.col("activity_log").try_cast("timestamp").alias("login_at"))
+        F.col("user_name"), parse_iso_utc(F.col("activity_log")).alias("login_at"))
     from_log = activity.where(F.col("activity_type") == F.lit("login")).select(
         "user_name", F.col("activity_time").alias("login_at"))
     both = from_cells.unionByName(from_log)
@@ -144,24 +140,23 @@ def user_activity_summary(cells: DataFrame, activity: DataFrame) -> DataFrame:
 
 # -- jobs -----------------------------------------------------------------------------------
 
-def activity_to_cells(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+def activity_to_cells(spark: SparkSession, data_dir: str, store_root: str | None = None,
+                      target: str | None = None) -> DataFrame:
     """Turn the activity log into cells and append them, once, to the family-partitioned cell log."""
-    store = _store(spark, data_dir, store_root)
+    store = lasting_store(spark, store_root, NAMESPACE, data_dir, target)
     batch = activity_cells(_activity(spark, data_dir))
-    if "activity_log" not in store.recorded("appended_batch"):
-        batch.write.mode("append").partitionBy("family").parquet(store.path("cell_log"))
-        store.record("appended_batch", ["activity_log"])
-    store.register("cell_log", store.path("cell_log"))
+    # The batch is known by its content, so new rows make a new batch and a rerun adds nothing.
+    rows, content = batch.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)"))).first()
+    store.append_once("cell_log", f"{rows}_{content or 0}", batch, partition_by=["family"])
     return batch
 
 
-def cells_upsert(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+def cells_upsert(spark: SparkSession, data_dir: str, store_root: str | None = None, target: str | None = None) -> DataFrame:
     """Merge the activity-log cells into the stored cell table; written as a new complete version."""
-    store = _store(spark, data_dir, store_root)
-    current = store.current_version("user_cells")
-    base = current if current is not None else _cells(spark, data_dir)
-    merged = upsert_cells(base, activity_cells(_activity(spark, data_dir)))
-    return store.commit_version(merged, "user_cells").select(*CELL_COLUMNS)
+    batch = activity_cells(_activity(spark, data_dir))
+    store = lasting_store(spark, store_root, NAMESPACE, data_dir, target)
+    return store.merge("user_cells", lambda current: upsert_cells(
+        _cells(spark, data_dir) if current is None else current, batch)).select(*CELL_COLUMNS)
 
 
 def cells_nested_view(spark: SparkSession, data_dir: str) -> DataFrame:

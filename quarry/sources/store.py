@@ -1,15 +1,13 @@
-"""Named result tables on shared storage, with a ledger of completed work.
-
-A :class:`Store` keeps tables as files under ``root/namespace/scope/name`` and registers each one
-in the session catalog as ``namespace.name`` (an external table: the catalog entry points at the
-files, nothing is copied). The scope separates results computed from different inputs or by
-different code, so a rerun never reads a table that another input produced.
-
-A stored stage counts as complete when its folder holds the ``_SUCCESS`` marker that Spark's
-commit writes at the end of a successful job. Other completed work is recorded in a ledger: a
-JSON-lines dataset appended by Spark jobs, which commit atomically, so a ledger row exists only
-for work that finished. Jobs use it to remember applied batches, ingested airports and fitted
-models, and to point at the latest complete version of a table that is replaced by merging.
+"""Named result tables on shared storage, safe for several writers at once.
+
+A :class:`Store` keeps tables as files under ``root/namespace/scope`` and registers each one in the
+session catalog as ``namespace.name`` (an external table: the catalog entry points at the files,
+nothing is copied). The scope separates results of different inputs, parameters or code.
+
+Every write goes to a folder of its own, which counts once Spark's commit has left its ``_SUCCESS``
+marker there, and which nothing overwrites. Readers take the newest complete one. Tables that
+are merged or appended to also keep claims: small files whose creation fails if they exist, so that of
+two runs that start from the same version only one succeeds and the other merges again.
 """
 
 from __future__ import annotations
@@ -17,8 +15,10 @@ from __future__ import annotations
 import hashlib
 import pathlib
 import time
+import uuid
 from collections.abc import Callable, Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +47,11 @@ def scope_for(*parts: object) -> str:
     return digest.hexdigest()[:12]
 
 
+def lasting_scope(*parts: object) -> str:
+    """A token for tables that outlive changes of the code and of the input files."""
+    return "kept-" + hashlib.sha1(repr(parts).encode()).hexdigest()[:12]
+
+
 def default_root(spark: SparkSession) -> str:
     """Tables go under the session's warehouse folder unless a root is given."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/quarry"
@@ -71,6 +76,12 @@ def _missing_path(error: AnalysisException) -> bool:
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
+def recover_partitions(spark: SparkSession, table: str) -> None:
+    """Make the folders of a partitioned external table visible to reads by name."""
+    if any(column.isPartition for column in spark.catalog.listColumns(table)):
+        spark.catalog.recoverPartitions(table)
+
+
 class Store:
     """Tables of one namespace and scope under a storage root."""
 
@@ -85,38 +96,53 @@ class Store:
     # -- tables -------------------------------------------------------------------------------
 
     def path(self, name: str) -> str:
+        """The folder that holds the builds of ``name``."""
         return f"{self.base}/{name}"
 
     def table_name(self, name: str) -> str:
         return f"{self.namespace}.{name}"
 
-    def save(self, df: DataFrame, name: str, mode: str = "overwrite", fmt: str = "parquet",
-             partition_by: Iterable[str] | None = None, options: dict | None = None,
-             path: str | None = None) -> DataFrame:
-        """Write ``df`` as table ``name`` and register it; returns the stored rows."""
-        target = path or self.path(name)
-        writer = df.write.mode(mode).format(fmt).options(**(options or {}))
+    def _file(self, path: str):
+        """A Hadoop path and its file system."""
+        found = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return found, found.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
+    def new_folder(self, name: str) -> str:
+        """A folder for one build, which no other run uses; later ones sort last."""
+        return f"{self.path(name)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def location(self, name: str) -> str | None:
+        """The newest complete build of ``name``; one without data files doesn't count."""
+        marker, files = self._file(f"{self.path(name)}/*/_SUCCESS")
+        for found in sorted((f.getPath().getParent() for f in files.globStatus(marker) or []), key=str, reverse=True):
+            if any(not f.getPath().getName().startswith(("_", ".")) for f in files.listStatus(found)):
+                return found.toString()
+        return None
+
+    def save(self, df: DataFrame, name: str, fmt: str = "parquet", partition_by: Iterable[str] | None = None,
+             options: dict | None = None) -> DataFrame:
+        """Write ``df`` as the new content of ``name`` and register it; returns the stored rows."""
+        target = self.new_folder(name)
+        writer = df.write.format(fmt).options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(target)
+        if self.location(name) is None:  # an empty partitioned table has no files to register
+            return self.spark.createDataFrame([], df.schema)
         self.register(name, target, fmt, options)
-        return self.spark.read.format(fmt).options(**(options or {})).load(target)
+        return self.spark.read.format(fmt).schema(df.schema).options(**(options or {})).load(target)
 
     def create(self, df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
         """Write a new table; fails when a table of that name already exists."""
-        return self.save(df, name, mode="errorifexists", fmt=fmt)
+        if not self.claim(name, "created", name):
+            raise FileExistsError(f"{self.table_name(name)} exists")
+        return self.save(df, name, fmt=fmt)
 
-    def read(self, name: str, fmt: str = "parquet", path: str | None = None) -> DataFrame:
-        return self.spark.read.format(fmt).load(path or self.path(name))
-
-    def exists(self, name: str, fmt: str = "parquet") -> bool:
-        try:
-            self.read(name, fmt).schema
-            return True
-        except AnalysisException as error:
-            if _missing_path(error):
-                return False
-            raise
+    def read(self, name: str, fmt: str = "parquet") -> DataFrame:
+        found = self.location(name)
+        if found is None:
+            raise FileNotFoundError(f"{self.table_name(name)} has no complete build")
+        return self.spark.read.format(fmt).load(found)
 
     def register(self, name: str, path: str, fmt: str = "parquet", options: dict | None = None,
                  schema=None) -> None:
@@ -127,24 +153,26 @@ class Store:
             self.spark.sql(f"REFRESH TABLE {full}")
             return
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}`")
-        if self.spark.catalog.tableExists(full):
-            # Only an external table's catalog entry is replaced; dropping a managed table would
-            # delete data this store did not write.
-            if self.spark.catalog.getTable(full).tableType != "EXTERNAL":
-                raise ValueError(f"{full} exists and is not an external table")
-            self.spark.sql(f"DROP TABLE {full}")
-        self.spark.catalog.createTable(full, path=path, source=fmt, schema=schema, **(options or {}))
+        for attempts_left in reversed(range(10)):
+            try:
+                if self.spark.catalog.tableExists(full):
+                    # Only an external table's catalog entry is replaced; dropping a managed table
+                    # would delete data this store did not write.
+                    if self.spark.catalog.getTable(full).tableType != "EXTERNAL":
+                        raise ValueError(f"{full} exists and is not an external table")
+                    self.spark.sql(f"DROP TABLE IF EXISTS {full}")
+                self.spark.catalog.createTable(full, path=path, source=fmt, schema=schema, **(options or {}))
+                recover_partitions(self.spark, full)
+                break
+            except AnalysisException as error:
+                # Another run registers the same name just now; either entry is right.
+                if error.getCondition() not in ("TABLE_OR_VIEW_ALREADY_EXISTS", "TABLE_OR_VIEW_NOT_FOUND") or not attempts_left:
+                    raise
         _REGISTERED[key] = path
 
     def committed(self, name: str) -> bool:
-        """True when the table's last write finished: Spark's commit leaves a ``_SUCCESS`` marker."""
-        try:
-            self.spark.read.text(f"{self.path(name)}/_SUCCESS")
-            return True
-        except AnalysisException as error:
-            if _missing_path(error):
-                return False
-            raise
+        """True when a build of ``name`` is complete."""
+        return self.location(name) is not None
 
     def register_view(self, name: str, path: str, condition: str, fmt: str = "parquet") -> DataFrame:
         """Name a filtered slice of stored files (for example one partition) as view ``namespace.name``."""
@@ -163,7 +191,7 @@ class Store:
     def _ledger_rows(self) -> list:
         if self._ledger_cache is None:
             try:
-                rows = self.spark.read.schema(LEDGER_SCHEMA).json(self.ledger_path).collect()
+                rows = self.spark.read.schema(LEDGER_SCHEMA).json(f"{self.ledger_path}/*").collect()
             except AnalysisException as error:
                 if not _missing_path(error):
                     raise
@@ -181,7 +209,7 @@ class Store:
             return
         frame = self.spark.createDataFrame(rows, "kind string, entry string, version string")
         frame = frame.withColumn("at", F.current_timestamp())
-        frame.coalesce(1).write.mode("append").json(self.ledger_path)
+        frame.coalesce(1).write.json(f"{self.ledger_path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
         self._ledger_cache = None
 
     def recorded(self, kind: str) -> dict[str, str | None]:
@@ -192,38 +220,77 @@ class Store:
                 latest[row["entry"]] = row["version"]
         return latest
 
-    # -- stages and versions ------------------------------------------------------------------
+    # -- stages, merges and appends ------------------------------------------------------------
 
     def stage(self, name: str, build: Callable[[], DataFrame], fmt: str = "parquet",
               partition_by: Iterable[str] | None = None) -> DataFrame:
-        """Build and store ``name`` unless an earlier run already completed it.
+        """Build and store ``name`` unless a complete build exists.
 
-        A stage counts as done when its folder holds the commit marker Spark writes at the end
-        of a successful job (an overwrite removes the old marker first), so a run stopped
-        midway redoes exactly the stages that had not finished.
+        The scope names the input files, so builds are equal and any complete one will do; runs that
+        build side by side don't disturb each other, and a stopped run leaves nothing that counts.
         """
-        if self.committed(name):
-            self.register(name, self.path(name), fmt)
-            return self.read(name, fmt)
-        return self.save(build(), name, fmt=fmt, partition_by=partition_by)
-
-    def current_version(self, name: str) -> DataFrame | None:
-        """The latest complete version of a merged table, or None before the first commit."""
-        version = self.recorded("version").get(name)
-        if version is None:
-            return None
-        return self.read(name, path=f"{self.path(name)}/{version}")
-
-    def commit_version(self, df: DataFrame, name: str,
-                       extra: list[tuple[str, str, str | None]] | None = None) -> DataFrame:
-        """Write ``df`` as a new version of ``name``; readers switch to it only once complete.
-
-        ``extra`` ledger rows (for example the batches the version includes) are recorded in
-        the same write as the version itself.
+        found = self.location(name)
+        if found is None:
+            return self.save(build(), name, fmt=fmt, partition_by=partition_by)
+        self.register(name, found, fmt)
+        return self.spark.read.format(fmt).load(found)
+
+    def claim(self, name: str, key: str, value: str) -> bool:
+        """Record ``value`` under ``key`` unless another run has; the file system decides who is first."""
+        path, files = self._file(f"{self.base}/_claims/{name}/{key}")
+        try:
+            stream = files.create(path, False)
+        except Py4JJavaError as error:
+            if files.exists(path):
+                return False
+            raise error
+        stream.write(bytearray(value.encode()))
+        stream.close()
+        return True
+
+    def claims(self, name: str) -> dict[str, str]:
+        """Everything recorded for ``name``, by key in order."""
+        pattern, files = self._file(f"{self.base}/_claims/{name}/*")
+        found = {}
+        for status in sorted(files.globStatus(pattern) or [], key=lambda s: s.getPath().getName()):
+            value = ""
+            for _ in range(50):  # a claim is empty for a moment while it is written
+                stream = files.open(status.getPath())
+                value = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+                stream.close()
+                if value:
+                    break
+                time.sleep(0.1)
+            if value:
+                found[status.getPath().getName()] = value
+        return found
+
+    def merge(self, name: str, combine: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+        """Replace ``name`` by ``combine`` of its current rows (None at first).
+
+        If another run publishes a version meanwhile, its rows are merged too.
+        """
+        while True:
+            versions = self.claims(name)
+            current = self.spark.read.parquet(list(versions.values())[-1]) if versions else None
+            target, merged = self.new_folder(name), combine(current)
+            merged.write.parquet(target)
+            number = int(max(versions, default="0")) + 1
+            if self.claim(name, f"{number:012d}", target):
+                self.register(name, target)
+                return self.spark.read.schema(merged.schema).parquet(target)
+
+    def append_once(self, name: str, key: str, batch: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
+        """Add ``batch`` to ``name`` unless one with its ``key`` is there; returns all batches.
+
+        A batch counts from its claim on, so a run that stops before it can simply be repeated.
         """
-        version = f"v{time.time_ns()}"
-        target = f"{self.path(name)}/{version}"
-        df.write.mode("errorifexists").parquet(target)
-        self.record_rows([("version", name, version), *(extra or [])])
-        self.register(name, target)
-        return self.read(name, path=target)
+        if key not in self.claims(name):
+            target = self.new_folder(name)
+            batch.write.partitionBy(*partition_by).parquet(target)
+            self.claim(name, key, target)
+        parts = " UNION ALL ".join("SELECT {} FROM parquet.`{}`".format(", ".join(f"`{c}`" for c in batch.columns), path.replace("`", "``"))
+                                   for path in self.claims(name).values())
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.table_name(name)} AS {parts}")
+        return self.spark.table(self.table_name(name))

@@ -72,17 +72,11 @@ def ad_funnel_counts(spark: SparkSession, paths: StreamPaths, files_per_batch: i
                 "ad_id string, country string, click_num bigint, view_num bigint, purchase_num bigint")
 
 
-def ad_hourly_counts(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 1,
-                     allowed_lateness: str = "3 days") -> DataFrame:
-    """Events per (UTC hour of event time, ad), counting each log id once.
-
-    The watermark lets hour windows older than ``allowed_lateness`` behind the newest event
-    leave the state; rows are at most that late, so none is dropped.
-    """
+def ad_hourly_counts(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 1) -> DataFrame:
+    """Events per (UTC hour of event time, ad), counting each log id once, however late it arrives."""
     events = _read(spark, paths, AD_EVENTS_SCHEMA, files_per_batch)
     logs = events.dropDuplicates(["log_id"]).where(F.col("ad_id").isNotNull())
-    counts = (logs.withWatermark("event_time", allowed_lateness)
-              .groupBy(F.window("event_time", "1 hour").alias("w"), "ad_id")
+    counts = (logs.groupBy(F.window("event_time", "1 hour").alias("w"), "ad_id")
               .agg(F.count(F.lit(1)).cast("long").alias("events"))
               .select(F.col("w.start").alias("window_start"), "ad_id", "events"))
     return _run(counts, paths, ["window_start", "ad_id"], "window_start timestamp, ad_id string, events bigint")

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from quarry.plans import ads, flights, sessions, taxi, users
-from quarry.plans.common import source_scope
+from quarry.plans.common import lasting_store, source_scope
 from quarry.sources.store import Store
 from quarry.sources.tables import load
 
@@ -21,12 +21,12 @@ def rows(df):
 
 def test_preprocess_resumes_after_a_stop(spark, sf0001, store_root):
     clean = rows(ads.ad_preprocess_rerun(spark, sf0001, tempfile.mkdtemp()))
-    store = Store(spark, store_root, ads.NAMESPACE, source_scope(ads.NAMESPACE, sf0001))
+    store = Store(spark, store_root, ads.NAMESPACE, source_scope(spark, ads.NAMESPACE, sf0001))
     # A run that stopped after two stages, and a third stage whose write never committed.
     store.stage("trends_clean", lambda: ads.clean_trends(load(spark, sf0001, "search_trends")))
     store.stage("geo_coverage", lambda: ads.geo_coverage(load(spark, sf0001, "geo_targets"),
                                                          load(spark, sf0001, "geo_mapping")))
-    spark.range(3).write.parquet(os.path.join(store.path("ad_funnel"), "part-orphan"))
+    os.makedirs(os.path.join(store.new_folder("ad_funnel"), "_temporary"))
     assert not store.committed("ad_funnel")
     assert rows(ads.ad_preprocess_rerun(spark, sf0001, store_root)) == clean
     assert rows(ads.ad_preprocess_rerun(spark, sf0001, store_root)) == clean
@@ -78,9 +78,13 @@ def test_cells_upsert_rerun_leaves_the_store_unchanged(spark, sf0001, store_root
 def test_activity_cells_are_appended_once(spark, sf0001, store_root):
     batch = users.activity_to_cells(spark, sf0001, store_root).count()
     users.activity_to_cells(spark, sf0001, store_root)
-    store = Store(spark, store_root, users.NAMESPACE, source_scope(users.NAMESPACE, sf0001))
-    assert store.read("cell_log").count() == batch
-    assert {r[0] for r in store.read("cell_log").select("family").distinct().collect()} == {"activity_log"}
+    # A run that stopped between writing its batch and claiming it leaves nothing that counts.
+    store = lasting_store(spark, store_root, users.NAMESPACE, sf0001)
+    load(spark, sf0001, "user_cells").write.partitionBy("family").parquet(store.new_folder("cell_log"))
+    users.activity_to_cells(spark, sf0001, store_root)
+    log = spark.table("users.cell_log")
+    assert log.count() == batch
+    assert {r[0] for r in log.select("family").distinct().collect()} == {"activity_log"}
 
 
 def test_reloaded_fare_model_predicts_like_the_fitted_one(spark, sf0001, store_root):
@@ -101,7 +105,7 @@ def test_trip_split_is_disjoint_and_complete(spark, sf0001, store_root):
 def test_error_tables_are_created_new_each_time(spark, sf0001, store_root):
     errors = ads.conversion_errors(spark, sf0001, store_root, run_id="first")
     assert errors.count() > 0
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         ads.conversion_errors(spark, sf0001, store_root, run_id="first")
 
 
