@@ -49,8 +49,8 @@ class CapFilters:
             # Only code words that can still reach the cap with the best partner are combined.
             near = (np.partition(x, -top)[-top:] for x in (first, second))
             threshold = min(least, np.partition(np.add.outer(*near).ravel(), -top)[-top])
-            a = np.flatnonzero(first >= threshold - second.max())
-            b = np.flatnonzero(second >= threshold - first.max())
+            a = np.flatnonzero(first >= threshold - second.max() - 1e-9)
+            b = np.flatnonzero(second >= threshold - first.max() - 1e-9)
             i, j = np.nonzero(first[a][:, None] + second[b][None, :] >= threshold)
             found.append(np.sort(a[i] * self.per_half + b[j]))
         return found
