@@ -4,62 +4,97 @@ from __future__ import annotations
 
 import datetime as dt
 
+from quarry.functions.reports import parse_report, report_is_valid
+from quarry.functions.text import is_integer_text
+from quarry.plans import flights
+from quarry.plans.users import login_join, login_leaderboard, user_activity_summary
 from pyspark.sql import functions as F
 
-from quarry.operators.cells import cells_from_columns
-from quarry.plans.users import login_join, login_leaderboard, user_activity_summary
 
+def at(hour, day=7):
+    return dt.datetime(2024, 10, day, hour)
+
+
+def stored_users(spark):
+    """Made up for the test: a renamed user, one without activity, one whose time is no full ISO time."""
+    rows = [
+        ("u#a", "user_info", "user_info", at(1), "mira"), ("u#a", "user_info", "user_info", at(2), "mira k"),
+        ("u#a", "activity_log", "activity", at(3), "view"), ("u#a", "activity_log", "activity", at(4), "login"),
+        ("u#a", "activity_log", "activity_log", at(4), "2024-10-07T04:00:00Z"),
+        ("u#b", "user_info", "user_info", at(1), "tomasz"),
+        ("u#c", "user_info", "user_info", at(1), "ode"), ("u#c", "activity_log", "activity", at(5), "login"),
+        ("u#c", "activity_log", "activity_log", at(5), "10:00"),
+        ("u#d", "user_info", "user_info", at(1), "Ode"), ("u#d", "activity_log", "activity", at(6), "LOGIN"),
+        ("u#d", "activity_log", "activity_log", at(6), "2024-10-07T06:00:00"),
+    ]
+    cells = spark.createDataFrame(rows, "row_key string, family string, qualifier string, version timestamp, value string")
+    return cells.withColumn("value", F.col("value").cast("binary"))
+
+
+def logged(spark):
+    """Made up for the test: one login known from the store, a tie, a case variant and nulls."""
+    return spark.createDataFrame(
+        [("mira k", "login", at(4), "north", "kiosk"), ("mira k", "login", at(9), None, "kiosk"),
+         ("mira", "login", at(8), "north", None), ("tomasz", "login", at(7), "south", "kiosk"),
+         ("tomasz", "login", at(7), "east", "kiosk"), ("tomasz", "Login", at(8), "east", "kiosk"), (None, "login", at(9), "east", "kiosk")],
+        "user_name string, activity_type string, activity_time timestamp, location string, device_type string")
+
+
+def test_logins_join_on_the_newest_name(spark):
+    found = [(r["cell_row_key"], r["activity_time"].hour) for r in login_join(stored_users(spark), logged(spark)).collect()]
+    assert found[0] == ("u#a", 9) and sorted(found) == [("u#a", 4), ("u#a", 9), ("u#b", 7), ("u#b", 7)]
+
+
+def test_leaderboard_counts_times_once_and_ignores_a_bare_clock_time(spark):
+    ranked = [tuple(r) for r in login_leaderboard(stored_users(spark), logged(spark), k=10).collect()]
+    assert ranked == [("mira k", 2, 1), ("mira", 1, 2), ("tomasz", 1, 2)]
+
+
+def test_summary_counts_an_action_in_both_sources_once(spark):
+    summary = user_activity_summary(stored_users(spark), logged(spark)).collect()
+    got = {(r["user_name"], r["activity_type"]): r["actions"] for r in summary}
+    assert got[("tomasz", "login")] == 1 and got[("tomasz", "Login")] == 1 and got[("ode", "login")] == 1
+    assert got[("mira k", "login")] == 2
+
+
+def test_delay_is_passed_on_only_from_a_known_previous_leg(spark):
+    def leg(number, origin, destination, hour, late):
+        return ("QX", number, dt.date(2024, 10, 7), "T1", origin, destination, f"{hour:02d}:00:00", late, None)
+
+    def landing(number, origin, destination, late):
+        return ("QX", number, dt.date(2024, 10, 7), "T1", origin, destination, late, "00:00:00")
+
+    departures = spark.createDataFrame(
+        [leg("1", "AAA", "BBB", 6, 50), leg("2", "BBB", "CCC", 8, 30), leg("3", "CCC", "DDD", 10, 20),
+         leg("4", "DDD", "EEE", 12, None), leg("5", "EEE", "FFF", 14, 15), leg("6", "GGG", "AAA", 16, 40)],
+        "Carrier_code string, Flight_no string, Date date, Tail_no string, airport string, Destination string,"
+        " Scheduled_depature string, Delay_mins long, Delay_Late_Aircraft_Arrival long")
+    arrivals = spark.createDataFrame(
+        [landing("1", "AAA", "BBB", 45), landing("2", "BBB", "CCC", -5), landing("3", "CCC", "DDD", 10), landing("5", "EEE", "FFF", 25)],
+        "Carrier_code string, Flight_no string, Date date, Tail_no string, Origin string, airport string,"
+        " Delay_mins long, Actual_arrival string")
+    legs = flights.tail_rotations(departures, arrivals).orderBy("leg").collect()
+    # First leg; late arrival; early arrival; cancelled; previous leg never landed; other airport.
+    assert [(r["inbound_delay"], r["propagated_delay"]) for r in legs] == [
+        (None, None), (45, 30), (0, 0), (10, None), (None, None), (None, None)]
+
+
+def test_report_and_integer_texts_are_strict(spark):
+    texts = ['{"clicks": 5}', ' {"clicks": 5} ', '{"clicks": 5} trailing', '{"clicks": 5}}', '{"a":1}{"b":2}', '{"a":1},{"b":2}',
+             '[{"a":1}]', "{'a':1}", '{"clicks"', "", '{}', '{"clicks": "12\\n"}']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    valid = {r["i"] for r in df.where(report_is_valid(F.col("t"))).collect()}
+    assert valid == {0, 1, 10, 11}
+    assert df.where("i = 11").select(parse_report(F.col("t")).alias("r")).first()["r"]["clicks"] is None
+    numbers = spark.createDataFrame([("12",), ("+3",), ("12\n",), ("",), ("1a",)], "t string")
+    assert [r["t"] for r in numbers.where(is_integer_text(F.col("t"))).collect()] == ["12", "+3"]
+
+
+def test_csv_keeps_spaces_and_line_breaks(spark, tmp_path):
+    from quarry.sources.files import MULTILINE_CSV_OPTIONS, write_csv
 
-def example_inputs(spark):
-    # Made-up users and activity for the test.
-    users = spark.createDataFrame(
-        [("User1", "Alice", "login", "2024-01-01T12:00:00Z"),
-         ("User2", "Bob", "purchase", "2024-01-02T08:30:00Z"),
-         ("User3", "Cindy", "login", "2024-01-03T15:45:00Z"),
-         ("User4", "David", "purchase", "2024-01-05T17:36:00Z")],
-        "Row_Key string, user_info string, activity string, activity_log string",
-    )
-    written = F.lit(dt.datetime(2024, 2, 1)).cast("timestamp")
-    cells = cells_from_columns(
-        users, F.col("Row_Key"), "user_info", written,
-        {"Row_Key": F.col("Row_Key"), "user_info": F.col("user_info")},
-    ).unionByName(cells_from_columns(
-        users, F.col("Row_Key"), "activity_log", written,
-        {"activity": F.col("activity"), "activity_log": F.col("activity_log")},
-    ))
-    activity = spark.createDataFrame(
-        [("Alice", "login", dt.datetime(2024, 1, 1, 12, 0), "New York", "mobile"),
-         ("Bob", "purchase", dt.datetime(2024, 1, 2, 8, 30), "Los Angeles", "desktop"),
-         ("Charlie", "login", dt.datetime(2024, 1, 3, 15, 45), "Chicago", "tablet"),
-         ("David", "view", dt.datetime(2024, 1, 4, 9, 15), "Houston", "mobile"),
-         ("Eve", "purchase", dt.datetime(2024, 1, 5, 14, 20), "Phoenix", "desktop")],
-        "user_name string, activity_type string, activity_time timestamp, location string, device_type string",
-    )
-    return cells, activity
-
-
-def test_sixteen_cells_from_four_users(spark):
-    cells, _ = example_inputs(spark)
-    assert cells.count() == 16
-    assert {r[0] for r in cells.select("family").distinct().collect()} == {"user_info", "activity_log"}
-
-
-def test_only_alice_has_a_login_in_both_sources(spark):
-    cells, activity = example_inputs(spark)
-    rows = login_join(cells, activity).collect()
-    assert [(r["cell_row_key"], r["cell_user_name"], r["activity_type"]) for r in rows] == [("User1", "Alice", "login")]
-
-
-def test_leaderboard_counts_a_login_seen_twice_once(spark):
-    cells, activity = example_inputs(spark)
-    rows = [tuple(r) for r in login_leaderboard(cells, activity, k=2).collect()]
-    assert rows == [("Alice", 1, 1), ("Charlie", 1, 1)]
-    everyone = {r["user_name"]: r["login_time"] for r in login_leaderboard(cells, activity, k=10).collect()}
-    assert everyone == {"Alice": 1, "Charlie": 1, "Cindy": 1}
-
-
-def test_activity_summary_merges_sources(spark):
-    cells, activity = example_inputs(spark)
-    got = {(r["user_name"], r["activity_type"]): r["actions"] for r in user_activity_summary(cells, activity).collect()}
-    # Cell actions carry the cell version (the write time), so they differ from the log rows.
-    assert got[("Alice", "login")] == 2 and got[("Eve", "purchase")] == 1 and got[("David", "view")] == 1
+    values = [" AA ", "two\nlines", 'quo"te', "a,b"]
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "v string, i int")
+    write_csv(df, str(tmp_path / "out"))
+    back = spark.read.schema(df.schema).options(**MULTILINE_CSV_OPTIONS).csv(str(tmp_path / "out"))
+    assert [r["v"] for r in back.orderBy("i").collect()] == values
