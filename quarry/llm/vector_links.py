@@ -115,7 +115,7 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9, filters: CapFilters |
             units = [unit_vector(v) for v in frame["embedding"]]
             for size in {len(u) for u in units if u is not None}:
                 at = [i for i, u in enumerate(units) if u is not None and len(u) == size]
-                own = filters if filters and filters.dimensions == size else CapFilters(size)
+                own = filters if filters and filters.dimensions == size else CapFilters(size, min(300, 8 * size))
                 passed = own.passed(np.array([units[i] for i in at]))
                 yield pd.DataFrame({ROW: frame[ROW].to_numpy()[at], "size": size, "unit": [units[i] for i in at], "caps": passed})
 
