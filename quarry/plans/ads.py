@@ -285,6 +285,19 @@ def ctr_by_ad(integrated: DataFrame) -> DataFrame:
     return means.orderBy(F.desc("CTR"))
 
 
+def ctr_against_overall(integrated: DataFrame) -> DataFrame:
+    """Each ad's CTR beside the mean over its country's ads and over all ads, highest first.
+
+    An ad counts once in both means, however many trend rows it has.
+    """
+    rates = integrated.where(F.col("CTR").isNotNull()).select("ad_id", "country", "CTR").distinct()
+    countries = rates.groupBy("country").agg(F.avg("CTR").alias("country_ctr"))
+    overall = F.lit(rates.agg(F.avg("CTR")).first()[0]).cast("double")
+    return rates.join(countries, "country").select(
+        "ad_id", "country", "CTR", "country_ctr", overall.alias("overall_ctr"),
+        F.try_divide(F.col("CTR"), overall).alias("times_overall")).orderBy(F.desc("CTR"))
+
+
 def country_reach(integrated: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate (HyperLogLog++) and exact number of distinct non-NULL countries."""
     return integrated.agg(
@@ -470,6 +483,10 @@ def ctr_by_ad_job(spark: SparkSession, data_dir: str, store_root: str | None = N
     return ctr_by_ad(integrated_table(spark, data_dir, store_root))
 
 
+def ctr_against_overall_job(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    return ctr_against_overall(integrated_table(spark, data_dir, store_root))
+
+
 def country_reach_job(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     return country_reach(integrated_table(spark, data_dir, store_root))
 
@@ -519,15 +536,12 @@ def _conversion_model(spark: SparkSession, data_dir: str, store_root: str | None
     sides = split_tables(spark, data_dir, store_root, seed)
     store = _store(spark, data_dir, store_root)
     key = f"{name}_s{seed}"
-    if path := store.recorded("model").get(key):
-        model = models.load_model(path)
-    else:
+    if key not in store.recorded("model"):
         path = store.new_folder(f"models/{key}")
-        model = models.fit_linear(with_label(sides["train"]), "_conversions", features)
-        models.save_model(model, path)
+        models.save_model(models.fit_linear(with_label(sides["train"]), "_conversions", features), path)
         store.record("model", [key], path)
     test = with_label(sides["test"]).where(F.col("_conversions").isNotNull())
-    return model, test
+    return models.load_model(store.recorded("model")[key]), test
 
 
 def conversion_model_simple(spark: SparkSession, data_dir: str, store_root: str | None = None,
@@ -542,17 +556,11 @@ def conversion_model_complex(spark: SparkSession, data_dir: str, store_root: str
     return models.evaluate(models.predict(model, test, "_predicted"), "_conversions", "_predicted", places=3)
 
 
-def per_ad_abs_error(model, test: DataFrame, column: str) -> DataFrame:
-    scored = models.predict(model, test, "_predicted")
-    return scored.groupBy("ad_id").agg(
-        F.avg(F.abs(F.col("_predicted") - F.col("_conversions"))).alias(column))
-
-
 def conversion_errors(spark: SparkSession, data_dir: str, store_root: str | None = None, seed: int = 42,
                       run_id: str | None = None) -> DataFrame:
-    """Per ad, both models' mean absolute test error side by side.
+    """Per ad, both models' mean absolute test error side by side, from one pass over the test side.
 
-    Each model's per-ad errors are first created as a new table (creation fails if a table of
+    Each model's per-ad errors are also created as a new table (creation fails if a table of
     that name exists); ``run_id`` names this run's tables and defaults to a fresh token.
     """
     import uuid
@@ -561,9 +569,25 @@ def conversion_errors(spark: SparkSession, data_dir: str, store_root: str | None
     store = _store(spark, data_dir, store_root)
     simple, test = _conversion_model(spark, data_dir, store_root, "conversion_simple", SIMPLE_FEATURES, seed)
     complex_, _ = _conversion_model(spark, data_dir, store_root, "conversion_complex", COMPLEX_FEATURES, seed)
-    a = store.create(per_ad_abs_error(simple, test, "abs_error_simple"), f"abs_error_simple_{run}")
-    b = store.create(per_ad_abs_error(complex_, test, "abs_error_complex"), f"abs_error_complex_{run}")
-    return a.join(b, "ad_id", "full").select("ad_id", "abs_error_simple", "abs_error_complex")
+    scored = models.predict(complex_, models.predict(simple, test, "_simple"), "_complex")
+    errors = store.create(scored.groupBy("ad_id").agg(
+        F.avg(F.abs(F.col("_simple") - F.col("_conversions"))).alias("abs_error_simple"),
+        F.avg(F.abs(F.col("_complex") - F.col("_conversions"))).alias("abs_error_complex")), f"abs_errors_{run}")
+    for column in ("abs_error_simple", "abs_error_complex"):
+        store.create(errors.select("ad_id", column), f"{column}_{run}")
+    return errors
+
+
+def conversion_scorecard(spark: SparkSession, data_dir: str, store_root: str | None = None, seed: int = 42) -> DataFrame:
+    """Errors of both stored conversion models on each side of the split."""
+    found = []
+    for name, features in (("conversion_simple", SIMPLE_FEATURES), ("conversion_complex", COMPLEX_FEATURES)):
+        model, _ = _conversion_model(spark, data_dir, store_root, name, features, seed)
+        rows = with_label(split_tables(spark, data_dir, store_root, seed)["all"])
+        errors = models.evaluate(models.predict(model, rows, "_predicted"), "_conversions", "_predicted",
+                                 measures=models.MEASURES, by=["split"])
+        found.append(errors.select(F.lit(name).alias("model"), F.col("split").alias("side"), *models.MEASURES))
+    return found[0].unionByName(found[1])
 
 
 def conversion_error_by_country(spark: SparkSession, data_dir: str, store_root: str | None = None,

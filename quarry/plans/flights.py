@@ -18,7 +18,7 @@ from quarry.functions.numeric import ratio
 from quarry.functions.time import parse_clock_time, parse_us_date
 from quarry.plans.common import lasting_store, source_scope
 from quarry.sources.files import MULTILINE_CSV_OPTIONS, read_csv_folders, write_csv
-from quarry.sources.store import Store
+from quarry.sources.store import Store, lasting_scope
 from quarry.sources.tables import load
 
 NAMESPACE = "flights"
@@ -79,13 +79,13 @@ def raw_schema(kind: str) -> StructType:
     return StructType(fields)
 
 
-def read_flight_folders(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    """Raw rows of every ``root/<AIRPORT>/<kind>_*.csv`` file, in the as-read layout.
+def read_flight_folders(spark: SparkSession, root: str, kind: str, pattern: str | None = None) -> DataFrame:
+    """Raw rows of every ``root/<AIRPORT>/<kind>_*.csv`` file (or another ``pattern``), in the as-read layout.
 
     Each file's header must name the expected raw columns; a file with another layout fails
     the read instead of being bound by position.
     """
-    rows = read_csv_folders(spark, root, f"{kind}_*.csv", raw_schema(kind))
+    rows = read_csv_folders(spark, root, pattern or f"{kind}_*.csv", raw_schema(kind))
     return rows.select("airport", *RAW_COLUMNS[kind], "source_file")
 
 
@@ -259,6 +259,44 @@ def tail_rotations(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
 
 
+LEG_KEY = ("Carrier_code", "Flight_no", "Origin", "Destination")
+
+
+def flight_legs(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Both ends of every flight, from normalised departures and arrivals; repeated rows count once.
+
+    An arrival belongs to the departure of the same day. Where neither has a partner on its own day, it
+    belongs to the departure of the day before. Ends without a partner keep NULLs for the other side.
+    """
+    left = departures.withColumnRenamed("airport", "Origin").distinct()
+    landed = arrivals.withColumnRenamed("airport", "Destination").distinct()
+    ends = left.select(*LEG_KEY, "Date", F.lit(True).alias("left"), F.lit(False).alias("landed")).unionByName(
+        landed.select(*LEG_KEY, "Date", F.lit(False).alias("left"), F.lit(True).alias("landed")))
+    days = ends.dropna(subset=[*LEG_KEY, "Date"]).groupBy(*LEG_KEY, "Date").agg(
+        F.bool_or("left").alias("left"), F.bool_or("landed").alias("landed"))
+    flight = Window.partitionBy(*LEG_KEY).orderBy("Date")
+    overnight = days.where("left <> landed").withColumn(
+        "overnight", F.col("landed") & F.lag("left").over(flight) & (F.lag("Date").over(flight) == F.date_sub("Date", 1))
+    ).where("overnight").select(*LEG_KEY, "Date", F.lit(1).alias("nights"))
+    landed = landed.join(overnight, [*LEG_KEY, "Date"], "left").withColumn(
+        "left_on", F.date_sub("Date", F.coalesce("nights", F.lit(0))))
+
+    d, a = left.withColumn("known", F.lit(True)).alias("d"), landed.withColumn("known", F.lit(True)).alias("a")
+    same = [F.col(f"d.{c}") == F.col(f"a.{c}") for c in LEG_KEY]
+    both = d.join(a, [*same, F.col("d.Date") == F.col("a.left_on")], "full")
+    departed, arrived = F.col("d.known").isNotNull(), F.col("a.known").isNotNull()
+    status = F.when(departed & arrived, "landed").when(arrived, "arrival_only").when(
+        F.col("d.Actual_depature").isNull(), "cancelled").otherwise("no_arrival")
+
+    def own(name: str):
+        return F.when(departed, F.col(f"d.{name}")).otherwise(F.col(f"a.{name}")).alias(name)
+
+    return both.select(
+        status.alias("status"), own("Carrier_code"), own("Date"), own("Flight_no"), own("Tail_no"), own("Origin"),
+        own("Destination"), "d.Actual_depature", "a.Actual_arrival",
+        F.col("d.Delay_mins").alias("Delay_mins_departure"), F.col("a.Delay_mins").alias("Delay_mins_arrival"))
+
+
 # -- jobs -----------------------------------------------------------------------------------
 
 def _store(spark: SparkSession, data_dir: str, store_root: str | None) -> Store:
@@ -334,6 +372,22 @@ def flights_dedup(spark: SparkSession, data_dir: str, store_root: str | None = N
     return store.save(load(spark, data_dir, "departures").distinct(), "departures_dedup")
 
 
+def flight_legs_from_csv(spark: SparkSession, departures_root: str, arrivals_root: str,
+                         store_root: str | None = None, pattern: str | None = None) -> DataFrame:
+    """Read every airport's raw CSV files and store both ends of every flight as ``flights.flight_legs``.
+
+    A file with another header fails the job. Empty text counts as missing. Rows per file and in
+    total are stored as ``flights.flight_legs_file_counts``.
+    """
+    store = Store(spark, store_root, NAMESPACE, lasting_scope(NAMESPACE, departures_root, arrivals_root))
+    raw = {}
+    for kind, root in (("departures", departures_root), ("arrivals", arrivals_root)):
+        rows = read_flight_folders(spark, root, kind, pattern)
+        raw[kind] = rows.withColumns({name: F.nullif(F.col(name), F.lit("")) for name, type_ in rows.dtypes if type_ == "string"})
+    store.save(file_row_counts(raw["departures"], raw["arrivals"]), "flight_legs_file_counts")
+    return store.save(flight_legs(*(normalise(rows, kind) for kind, rows in raw.items())), "flight_legs")
+
+
 def route_delays_job(spark: SparkSession, data_dir: str, store_root: str | None = None,
                      origin: str = "ATL", dest: str = "LAX", match_carrier: bool = False) -> DataFrame:
     """Route delays from the normalised departures and arrivals, written as a named table."""
