@@ -38,8 +38,9 @@ def with_total_share(df: DataFrame, key: str, count_name: str, share_name: str =
     ``is_total`` true and a share of 100.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).cast("long").alias(count_name))
-    # The total is one number, read once and used as a literal in every group's share.
-    total = counts.agg(F.sum(count_name).cast("long")).first()[0] or 0
+    # The total is one number, used as a literal in every group's share. Counting rows reads no
+    # column, so for a stored table it needs only the files' footers.
+    total = df.count()
     groups = counts.select(F.col(key), F.lit(False).alias("is_total"), F.col(count_name))
     total_row = counts.sparkSession.range(1).select(
         F.lit(None).cast(df.schema[key].dataType).alias(key), F.lit(True).alias("is_total"),
