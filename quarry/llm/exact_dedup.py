@@ -8,7 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.rows import ROW, Scratch, with_row_key, without_rows
+from quarry.llm.rows import ROW, Scratch, saved_rows, with_row_key, without_rows
 from quarry.sources.tables import load
 
 # Bytes compared in the first round; each later round compares this many times more, up to the
@@ -30,7 +30,11 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     round to round, so a text of n bytes takes about log(n) rounds. Members are counted before
     they are shuffled, so many copies of one text weigh no more than one.
     """
-    scratch = Scratch(docs.sparkSession)
+    return _grouped_rows(with_row_key(docs, "doc_id", "text"), Scratch(docs.sparkSession))
+
+
+def _grouped_rows(keyed: DataFrame, scratch: Scratch) -> DataFrame:
+    """:func:`exact_duplicates` over rows that have their keys."""
 
     def lower(column):
         return F.translate(F.coalesce(column, F.lit("")), ascii_uppercase, ascii_lowercase)
@@ -38,7 +42,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     normal = lower(F.col("text"))
     # The first bytes need only the first characters; whole texts are normalised once, below.
     head = F.substring(lower(F.substring("text", 1, FIRST_DIGIT)).cast("binary"), 1, FIRST_DIGIT)
-    rows = with_row_key(docs, "doc_id", F.lit(0).cast("long").alias("node"), F.sha2(normal.cast("binary"), 256).alias("text_sha256"),
+    rows = keyed.select(ROW, "doc_id", F.lit(0).cast("long").alias("node"), F.sha2(normal.cast("binary"), 256).alias("text_sha256"),
                         normal.cast("binary").alias("rest"), head.alias("digit"))
     closed, width, level = [], FIRST_DIGIT, 0
     while True:
@@ -71,7 +75,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, the one with the largest ``doc_id``."""
-    return without_rows(docs, exact_duplicates(docs).where("NOT kept"))
+    scratch = Scratch(docs.sparkSession)
+    keyed = saved_rows(docs, scratch)
+    return without_rows(keyed, _grouped_rows(keyed.select(ROW, "doc.doc_id", "doc.text"), scratch).where("NOT kept"))
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.rows import ROW, Scratch, compressed_texts, slices, text_bytes, unpacked, with_row_key
+from quarry.llm.rows import ROW, Scratch, compressed_texts, saved_rows, slices, text_bytes, unpacked
 from quarry.sources.tables import load
 
 SPAN = 400  # bytes of a repeated string
@@ -186,13 +186,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from kinds.append_column("text", pa.array(texts, pa.binary())).combine_chunks().to_batches()
 
 
-def repeated_spans(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """Byte spans of ``docs`` covered by strings of ``SPAN`` bytes that start in two places or more.
+def repeated_spans(keyed: DataFrame, scratch: Scratch) -> DataFrame:
+    """Byte spans of the texts in ``keyed`` (see :func:`saved_rows`) covered by strings of ``SPAN`` bytes that start in two places or more.
 
     Returns ``row`` and ``spans``, an array of (``begin``, ``end``) that may overlap, for the rows that
     have any. Matches may overlap and may lie in one text; they never cross texts.
     """
-    long_ = with_row_key(docs, "text").where(F.octet_length("text") >= SPAN)
+    long_ = keyed.select(ROW, "doc.text").where(F.octet_length("text") >= SPAN)
     stretches = scratch.save(long_.mapInArrow(
         find_stretches, f"{ROW} long, start int, more short, lead short, core long, own long"))
     shared = stretches.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
@@ -205,7 +205,7 @@ def repeated_spans(docs: DataFrame, scratch: Scratch) -> DataFrame:
     sizes = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"))
     wanted = kinds.join(sizes.where("kinds > 1 AND least = 1").select("core"), "core").groupBy(f"at.{ROW}").agg(
         F.collect_list(F.struct("at.start", *KIND)).alias("stretches"))
-    texts = compressed_texts(docs, F.lit(0)).select(ROW, "packed")
+    texts = compressed_texts(keyed, F.lit(0)).select(ROW, "packed")
     mixed = scratch.save(texts.join(wanted.hint("merge"), ROW).mapInArrow(
         _cut, "core long, own long, lead short, more short, text binary"))
     mixed = mixed.join(sizes.select("core", "kinds"), "core")
@@ -243,8 +243,10 @@ def map_kept(docs: DataFrame, added: str, describe: Callable[[bytes | None, list
     It gets the text's bytes, the removed spans and the bytes that are left. The other columns of ``docs``
     come back in a struct ``doc``.
     """
-    spans = repeated_spans(docs, Scratch(docs.sparkSession))
-    rows = compressed_texts(docs, *(c for c in docs.columns if c != "text"))
+    scratch = Scratch(docs.sparkSession)
+    keyed = saved_rows(docs, scratch)
+    spans = repeated_spans(keyed, scratch)
+    rows = compressed_texts(keyed, *(F.col("doc").getField(c).alias(c) for c in docs.columns if c != "text"))
     joined = rows.join(spans.hint("merge"), ROW, "left").select("doc", "packed", "spans")
     schema = joined.select("doc", *(F.lit(None).cast(c.split()[1]).alias(c.split()[0]) for c in added.split(", "))).schema
     types = pa.schema([(c.split()[0], {"long": pa.int64(), "string": pa.string()}[c.split()[1]]) for c in added.split(", ")])

@@ -19,15 +19,20 @@ ROW = "row"
 def with_row_key(docs: DataFrame, *columns: Column) -> DataFrame:
     """``columns`` of ``docs`` beside a number that is unique per row, whatever its ids hold.
 
-    The number is the row's place in its input partition, so ``docs`` must read the same rows in
-    the same order each time, as a scan of stored files does.
+    The number is the row's place in its input partition. Another scan of the same files may deal
+    them out differently, as executors come and go, so the number holds only within one job. Steps
+    of several jobs take their rows from :func:`saved_rows`.
     """
     return docs.select(F.monotonically_increasing_id().alias(ROW), *columns)
 
 
-def without_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose key is in ``rows``; columns keep their names and types."""
-    keyed = with_row_key(docs, F.struct("*").alias("doc"))
+def saved_rows(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """``docs`` as a struct ``doc`` beside a row key, stored together, so that a key always means the same row."""
+    return scratch.save(with_row_key(docs, F.struct("*").alias("doc")), compression="zstd")
+
+
+def without_rows(keyed: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents of :func:`saved_rows` whose key is not in ``rows``; columns keep their names and types."""
     return keyed.join(rows.select(ROW), ROW, "left_anti").select("doc.*")
 
 
@@ -43,10 +48,10 @@ class Scratch:
         self.root = f"{ensure_checkpoint_dir(spark, default_root(spark))}/tables-{uuid4().hex}"
         self._saved = 0
 
-    def save(self, df: DataFrame) -> DataFrame:
+    def save(self, df: DataFrame, compression: str | None = None) -> DataFrame:
         self._saved += 1
         path = f"{self.root}/{self._saved}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
         stored = self.spark.read.schema(df.schema).parquet(path)
         stored._scratch_path = path
         return stored
@@ -81,9 +86,9 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def compressed_texts(docs: DataFrame, *columns: Column) -> DataFrame:
-    """Row key, ``columns`` in a struct ``doc``, and ``text`` as Zstandard data, which halves a later shuffle."""
-    rows = with_row_key(docs, F.struct(*columns).alias("doc"), "text")
+def compressed_texts(keyed: DataFrame, *columns: Column) -> DataFrame:
+    """Row key of :func:`saved_rows`, ``columns`` in a struct ``doc``, and the text as Zstandard data, which halves a later shuffle."""
+    rows = keyed.select(ROW, F.struct(*columns).alias("doc"), "doc.text")
     schema = rows.drop("text").schema.add("packed", "binary")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

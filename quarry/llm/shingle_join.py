@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
 from quarry.llm.repeats import _BASE, _powers, prefix_hashes
-from quarry.llm.rows import ROW, Scratch, in_block_pairs, slices, text_bytes, units, with_row_key, without_rows
+from quarry.llm.rows import ROW, Scratch, in_block_pairs, saved_rows, slices, text_bytes, units, without_rows
 from quarry.sources.tables import load
 
 WORDS = 5
@@ -159,7 +159,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     about every pair. Equal sets are compared once; very popular shingles are dealt out in blocks.
     """
     scratch = Scratch(docs.sparkSession)
-    texts = with_row_key(docs, F.coalesce("text", F.lit("")).alias("text"))
+    return _similar_rows(saved_rows(docs.select("doc_id", "text"), scratch), scratch)
+
+
+def _similar_rows(keyed: DataFrame, scratch: Scratch) -> DataFrame:
+    """:func:`similar_documents` over rows that have their keys."""
+    texts = keyed.select(ROW, F.coalesce("doc.text", F.lit("")).alias("text"))
     described = scratch.save(texts.mapInArrow(
         _describe, f"{ROW} long, n long, digest string, lowest array<long>, bits binary"))
     equal = described.where("n > 0").groupBy("n", "digest").agg(F.min(ROW).alias("rep"), F.count(F.lit(1)).alias("times"))
@@ -194,7 +199,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     cross = scratch.save(cross.distinct().join(tried, ["a", "b"], "left_anti"))
     roots = connected_components(links.unionByName(_verified(cross, texts, scratch)), scratch).withColumnRenamed("node", ROW)
 
-    ids = with_row_key(docs, "doc_id").join(described.select(ROW, "n"), ROW).join(roots, ROW, "left")
+    ids = keyed.select(ROW, "doc.doc_id").join(described.select(ROW, "n"), ROW).join(roots, ROW, "left")
     ids = ids.withColumn("root", F.coalesce("root", ROW))
     names = ids.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return ids.join(names, "root").select(ROW, "doc_id", F.col("n").alias("n_shingles"), "component_id", "root")
@@ -202,7 +207,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 def keep_one_of_similar(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of similar ones: the one that comes first."""
-    return without_rows(docs, similar_documents(docs).where(f"{ROW} <> root"))
+    scratch = Scratch(docs.sparkSession)
+    keyed = saved_rows(docs, scratch)
+    return without_rows(keyed, _similar_rows(keyed, scratch).where(f"{ROW} <> root"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm import exact_dedup, language, packing, page_text, pieces, quality, repeats, sharding, shingle_join
+from quarry.llm.rows import Scratch
 
 SCHEMA = "doc_id long, text string, lang string, node string, row int"  # the last two clash with inner names
 
@@ -118,6 +120,35 @@ def test_similar_documents_equal_all_comparisons(docs, none):
     assert shingle_join.keep_one_of_similar(none).count() == 0
 
 
+def test_rows_keep_their_keys_when_files_are_dealt_out_anew(spark, docs, monkeypatch):
+    source = [r["text"] for r in docs.collect()]
+    cut = Counter(r["text"] for r in repeats.remove_repeats(docs).collect())
+    scans, save = itertools.cycle([1, 64]), Scratch.save
+
+    def save_after_change(self, *args, **options):
+        # Spark sizes scans by the cores it has at the moment; this setting has the same effect.
+        spark.conf.set("spark.sql.files.minPartitionNum", next(scans))
+        return save(self, *args, **options)
+
+    monkeypatch.setattr(Scratch, "save", save_after_change)
+    spark.conf.set("spark.sql.files.openCostInBytes", 1)
+
+    def after_change(result, scan):
+        spark.conf.set("spark.sql.files.minPartitionNum", scan)
+        return [r["text"] for r in result.collect()]
+
+    try:
+        for scan in (1, 64):
+            unique = after_change(exact_dedup.drop_exact_duplicates(docs), scan)
+            assert Counter(map(lower, unique)) == dict.fromkeys(map(lower, source), 1)
+        assert Counter(after_change(repeats.remove_repeats(docs), 64)) == cut
+        apart = Counter(tuple(lower(t).split()) for t in after_change(shingle_join.keep_one_of_similar(docs), 64))
+        assert apart.pop(()) == sum(not lower(t).split() for t in source) and set(apart.values()) == {1}
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_tree_join_loses_no_similar_pair():
     draw = np.random.default_rng(4)
     base = draw.integers(0, 2**63, (40, 60), dtype=np.uint64)
