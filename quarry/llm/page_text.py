@@ -25,11 +25,17 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form"
     " h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 PARAGRAPHS = frozenset("p pre blockquote td li dd h1 h2 h3 h4 h5 h6".split())
-# Words in a class, id or role that mark page furniture.
+# Whole names in a class, id or role that mark page furniture. Names that only contain such a word,
+# like has-sidebar or post-header, often belong to the article.
+PARTS = (r"(?:[_-](?:area|articles?|bar|box|buttons?|container|form|icons?|inner|left|links?|list|menu|posts?|right|section|signup"
+         r"|widget|wrap(?:per)?))*")
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|login|masthead|menu|modal"
-    r"|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|repl(?:y|ies)|respond|share|sharing|sidebar|social|sponsor\w*"
-    r"|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"(?:(?:site|page|global|main|primary|secondary)[_-](?:footer|menu|nav\w*|sidebar)|site[_-]header"
+    r"|ads?|advert\w*|banner|breadcrumbs?|(?:cookies?|consent)(?:[_-](?:banner|notice|popup))?|footer|header|login|masthead|menu|modal"
+    r"|nav\w*|newsletter|notice|pagination|popup|promo\w*|share|sharing|sidebar|social|sponsor\w*"
+    r"|subscribe|toolbar|widget)" + PARTS, re.I)
+# These follow an article; they may be longer than it and hold articles of their own.
+FOLLOWING = re.compile(r"(?:comments?|disqus|related|repl(?:y|ies)|respond)" + PARTS, re.I)
 
 
 @dataclass(eq=False)
@@ -39,10 +45,13 @@ class Node:
     tag: str
     parent: Node | None
     dropped: bool = False
+    furniture: bool = False  # by its name; dropped unless it holds the page's own text
     parts: list = field(default_factory=list)  # text, link text as (text,), or Node
     score: float = 0.0
     length: int = 0
     linked: int = 0
+    prose: int = 0  # characters outside links
+    article: int = 0  # the same of the longest article inside
 
 
 def parse(page: str) -> Node:
@@ -56,6 +65,7 @@ def parse(page: str) -> Node:
             text = html.unescape(text)
             node.parts.append((text,) if links else text)
         if not found:
+            _drop_furniture(root)
             return root
         at = found.end()
         closing, tag = found[1], (found[2] or "").lower()
@@ -86,16 +96,39 @@ def parse(page: str) -> Node:
 
 def _child(parent: Node, tag: str, attributes: str) -> Node:
     dropped = parent.dropped or tag in DROPPED or (tag == "header" and not _inside(parent, ("article", "main")))
+    furniture = False
     if attributes and not dropped and tag not in ("body", "article", "main"):
         for name, *values in ATTRIBUTE.findall(attributes):
             value = "".join(values)
             hidden = name.lower() == "hidden" or name.lower() == "aria-hidden" and value == "true" or "display:none" in value.replace(" ", "")
-            dropped = dropped or hidden or name.lower() in ("id", "class", "role") and bool(FURNITURE.search(value))
-    child = Node(tag, parent, dropped)
+            names = value.split() if name.lower() in ("id", "class", "role") else []
+            dropped = dropped or hidden or any(map(FOLLOWING.fullmatch, names))
+            furniture = furniture or any(
+                FURNITURE.fullmatch(n) and not (n.lower() == "header" and _inside(parent, ("article", "main"))) for n in names)
+    child = Node(tag, parent, dropped, furniture)
     parent.parts.append(child)
     return child
 
 
+def _drop_furniture(root: Node) -> None:
+    """Drop the elements named as furniture, except those around the page's main article or most of its text."""
+    order = [root]
+    for node in order:
+        order += [part for part in node.parts if isinstance(part, Node) and not part.dropped]
+    for node in reversed(order):
+        if node.tag in PARAGRAPHS or node.tag == "div":
+            node.prose += sum(len(part.strip()) for part in node.parts if isinstance(part, str))
+        if node.tag == "article" or node.tag == "main" and not node.article:
+            node.article = node.prose
+        if node.parent:
+            node.parent.prose += node.prose
+            node.parent.article = max(node.parent.article, node.article)
+    for node in order:
+        if node.furniture:
+            main = node.article == root.article and 4 * node.article > root.prose
+            node.dropped = not (main or 4 * node.prose > 3 * root.prose)
+
+
 def _inside(node: Node | None, tags: tuple[str, ...]) -> bool:
     while node:
         if node.tag in tags:
@@ -153,7 +186,7 @@ def _blocks(node: Node) -> Iterator[str]:
 def main_text(page: str | None) -> str:
     """The article on a page: the best-scored container and the siblings that belong with it.
 
-    Blocks are joined by line feeds. A page without text outside its furniture gives an empty text.
+    Blocks are joined by line feeds. An element named as furniture counts as text if most of the page is in it.
     """
     root = parse(page or "")
     scored = _score(root)

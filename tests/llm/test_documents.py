@@ -222,6 +222,11 @@ def test_rules_learn_a_threshold(spark):
     ("<body><nav><a>menu, with, commas</a></nav><div class='sidebar'><p>Other, long, text, here.</p></div><div id=main><h2>Head</h2>"
      "<p>First, <b>bold</b> part.<br>Next.</p><ul><li>One</li></ul></div><div class=comments><p>I, you, he, she disagree.</p></div></body>",
      "Head\nFirst, bold part. Next.\nOne"),
+    ("<div class='content has-sidebar'><article><div class='post-header'><h1>T</h1></div><p>Body, text.</p></article></div>", "T\nBody, text."),
+    ("<div class='widget'><article><div class=header><h1>T</h1></div><p>Body, text.</p></article></div><div id=sidebar-left><p>Other</p></div>"
+     "<div class=comment-list><article><p>I, you, he and she disagree with all of it.</p></article></div>", "T\nBody, text."),
+    ("<div class='sidebar'><article><p>Teaser</p></article></div><div><p>A long, plain text without an article.</p></div>",
+     "A long, plain text without an article."),
     ("<article><h1>T</h1><p>Body<script>var x='</p>'</script> text</article><footer>Foot</footer>", "T\nBody text"),
 ])
 def test_main_text(page, text):
