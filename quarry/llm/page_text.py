@@ -129,12 +129,11 @@ def _drop_furniture(root: Node) -> None:
             node.dropped = not (main or 4 * node.prose > 3 * root.prose)
 
 
-def _inside(node: Node | None, tags: tuple[str, ...]) -> bool:
-    while node:
-        if node.tag in tags:
-            return True
+def _inside(node: Node | None, tags: tuple[str, ...]) -> Node | None:
+    """The nearest of ``tags`` around ``node``, itself included."""
+    while node and node.tag not in tags:
         node = node.parent
-    return False
+    return node
 
 
 def _score(root: Node) -> list[Node]:
@@ -184,8 +183,9 @@ def _blocks(node: Node) -> Iterator[str]:
 
 
 def main_text(page: str | None) -> str:
-    """The article on a page: the best-scored container and the siblings that belong with it.
+    """The article on a page: the article or main element around the best-scored container.
 
+    Without such an element it is the container and the siblings that belong with it.
     Blocks are joined by line feeds. An element named as furniture counts as text if most of the page is in it.
     """
     root = parse(page or "")
@@ -193,8 +193,8 @@ def main_text(page: str | None) -> str:
     if not scored:
         return "\n".join(_blocks(root))
     best = max(scored, key=lambda node: node.score)
-    kept = [best]
-    if best.parent and best.tag not in ("article", "main", "body"):
+    kept = [_inside(best, ("article", "main")) or best]
+    if kept == [best] and best.parent and best.tag not in ("article", "main", "body"):
         least = max(2.0, 0.2 * best.score)
         kept = [
             node for node in best.parent.parts

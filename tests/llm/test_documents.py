@@ -228,6 +228,10 @@ def test_rules_learn_a_threshold(spark):
     ("<div class='sidebar'><article><p>Teaser</p></article></div><div><p>A long, plain text without an article.</p></div>",
      "A long, plain text without an article."),
     ("<article><h1>T</h1><p>Body<script>var x='</p>'</script> text</article><footer>Foot</footer>", "T\nBody text"),
+    ("<article><h1>T</h1><p>First.</p><div><div>" + "<p>Long, long, long, long text.</p>" * 10 + "</div></div></article><p>Other</p>",
+     "\n".join(["T", "First.", *["Long, long, long, long text."] * 10])),
+    ("<main><div><section><p>Short.</p></section><section>" + "<p>Long, long, long, long text.</p>" * 10 + "</section></div></main>",
+     "\n".join(["Short.", *["Long, long, long, long text."] * 10])),
 ])
 def test_main_text(page, text):
     assert page_text.main_text(page) == text
