@@ -25,6 +25,11 @@ def day_of_week(ts: Column) -> Column:
     return F.dayofweek(ts).cast("long")
 
 
+def week_start(day: Column) -> Column:
+    """The Sunday on or before the date (of a timestamp: its UTC date)."""
+    return F.date_sub(day.cast("date"), F.dayofweek(day) - 1)
+
+
 def parse_us_date(text: Column) -> Column:
     """Month/day/year text, zero padding optional, to a date; anything else gives NULL."""
     return F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), F.try_to_date(text, "M/d/yyyy"))

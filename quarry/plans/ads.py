@@ -179,6 +179,22 @@ def ad_actions_long(latest: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def spread(trends: DataFrame, sides: list[tuple[DataFrame, str, str]], rows_per_task: int = 500_000) -> DataFrame:
+    """Deal trend rows out evenly, over as many tasks as the result of joining them to ``sides`` needs.
+
+    Each row fans out to (coverage rows of its code) x (ads of its country) rows, hundreds of times the input,
+    so the input's size says little. The result is counted from the number of rows per country on each
+    side; a side is (rows, key of the trends, key of the side).
+    """
+    countries = trends.groupBy("country_code", "country_name").agg(F.count(F.lit(1)).alias("_rows"))
+    for i, (side, own, other) in enumerate(sides):
+        sizes = side.groupBy(F.col(other).alias(f"_key{i}")).agg(F.count(F.lit(1)).alias(f"_size{i}"))
+        countries = countries.join(sizes, F.col(own) == F.col(f"_key{i}"), "left") \
+            .withColumn("_rows", F.col("_rows") * F.coalesce(f"_size{i}", F.lit(1)))
+    rows = countries.agg(F.sum("_rows")).first()[0] or 0
+    return trends.repartition(max(1, -(-rows // rows_per_task)))
+
+
 def integrate(trends: DataFrame, coverage: DataFrame, funnel: DataFrame, traffic: DataFrame) -> DataFrame:
     """Every cleaned trend row left-joined to geo coverage (by code), ads and traffic (by name).
 
@@ -186,10 +202,7 @@ def integrate(trends: DataFrame, coverage: DataFrame, funnel: DataFrame, traffic
     number of countries and ads, not the event volume; Spark broadcasts them when its size
     estimate allows and falls back to a shuffle join otherwise.
     """
-    # Each trend row fans out to (coverage rows of its code) x (ads of its country) rows, so the
-    # output can be hundreds of times the input. Spread the input over at least the cluster's
-    # parallelism, evenly, so the expansion and the write of the result run in parallel.
-    trends = trends.repartition(2 * trends.sparkSession.sparkContext.defaultParallelism)
+    trends = spread(trends, [(coverage, "country_code", "country_code"), (funnel, "country_name", "country")])
     a = trends.alias("a")
     b = coverage.alias("b")
     c = funnel.alias("c")
@@ -209,7 +222,7 @@ def integrate(trends: DataFrame, coverage: DataFrame, funnel: DataFrame, traffic
 
 def integrate_long(trends: DataFrame, coverage: DataFrame, actions: DataFrame, traffic: DataFrame) -> DataFrame:
     """The earlier integrated form: geo coverage joined by country name, per-action ad counts."""
-    trends = trends.repartition(2 * trends.sparkSession.sparkContext.defaultParallelism)
+    trends = spread(trends, [(coverage, "country_name", "country_name"), (actions, "country_name", "country")])
     a, b, c, d = trends.alias("a"), coverage.alias("b"), actions.alias("c"), traffic.alias("d")
     joined = (
         a.join(b, F.col("a.country_name") == F.col("b.country_name"), "left")
@@ -450,13 +463,16 @@ def trends_global_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def latest_refresh(trends: DataFrame) -> DataFrame:
+    """Each trend row once, with its latest refresh date."""
+    keys = ["term", "country_code", "country_name", "week", "score", "rank", "percent_gain"]
+    return trends.groupBy(*keys).agg(F.max("refresh_date").alias("refresh_date"))
+
+
 def trends_latest_refresh(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Keep each trend row's latest refresh; write the deduplicated table."""
-    keys = ["term", "country_code", "country_name", "week", "score", "rank", "percent_gain"]
-    trends = load(spark, data_dir, "search_trends")
-    latest = trends.groupBy(*keys).agg(F.max("refresh_date").alias("refresh_date"))
     store = _store(spark, data_dir, store_root)
-    return store.save(latest, "trends_latest")
+    return store.save(latest_refresh(load(spark, data_dir, "search_trends")), "trends_latest")
 
 
 def geo_unmatched_criteria(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:

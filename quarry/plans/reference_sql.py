@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from quarry.plans import ads_sql, flights_sql, sessions_sql, taxi_sql, users_sql
+from quarry.plans import ads_sql, flights_sql, markets_sql, sessions_sql, taxi_sql, users_sql
 
 
 def reference_sql() -> dict[str, str]:
@@ -72,5 +72,11 @@ def reference_sql() -> dict[str, str]:
         "carrier_delay_attribution": flights_sql.CARRIER_DELAY_ATTRIBUTION_SQL,
         "zone_pair_fares": taxi_sql.ZONE_PAIR_FARES_SQL,
         "ad_hourly_click_rate": ads_sql.AD_HOURLY_CLICK_RATE_SQL,
+        "trend_term_runs": markets_sql.TREND_TERM_RUNS_SQL,
+        "weekly_country_panel": markets_sql.WEEKLY_COUNTRY_PANEL_SQL,
+        "country_ad_coverage": markets_sql.COUNTRY_AD_COVERAGE_SQL,
+        "visitor_weekly_retention": sessions_sql.VISITOR_WEEKLY_RETENTION_SQL,
+        "purchase_login_paths": users_sql.PURCHASE_LOGIN_PATHS_SQL,
+        "user_renames": users_sql.USER_RENAMES_SQL,
         "session_outcomes_by_device": sessions_sql.SESSION_OUTCOMES_BY_DEVICE_SQL,
     }

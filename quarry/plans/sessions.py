@@ -6,10 +6,11 @@ Input: ``web_sessions``, one nested row per visit (``totals``, ``trafficSource``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import mask_edges, mask_where
+from quarry.functions.time import week_start
 from quarry.operators.aggregate import pairwise_corr, with_total_share
 from quarry.plans.common import lasting_store, source_scope
 from quarry.sources.store import Store
@@ -128,6 +129,27 @@ def outcomes_by_device(sessions: DataFrame) -> DataFrame:
     )
 
 
+def session_week() -> Column:
+    """The week, from Sunday, in which a session started (UTC)."""
+    return week_start(F.timestamp_seconds("visitStartTime"))
+
+
+def weekly_retention(sessions: DataFrame) -> DataFrame:
+    """For visitors who first came in one week, how many came back how many weeks later.
+
+    A visitor's weeks are gathered as a set, which has one entry per week of the table at most, so only
+    these sets are shuffled and not the sessions.
+    """
+    visitors = sessions.select("fullVisitorId", session_week().alias("week")).groupBy("fullVisitorId").agg(F.collect_set("week").alias("weeks"))
+    visits = visitors.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    counts = visits.groupBy("cohort_week", (F.date_diff("week", "cohort_week") / 7).cast("long").alias("weeks_since")).agg(
+        F.count(F.lit(1)).cast("long").alias("visitors"))
+    # All visitors of a cohort are there in its first week.
+    whole = F.max(F.when(F.col("weeks_since") == 0, F.col("visitors"))).over(Window.partitionBy("cohort_week"))
+    return counts.select("cohort_week", "weeks_since", whole.alias("cohort_visitors"), "visitors",
+                         (F.col("visitors") / whole).alias("retained_share"))
+
+
 def session_day(sessions: DataFrame) -> DataFrame:
     """Sessions with ``batch_day``: the UTC day of the visit start, the unit of incremental loads."""
     return sessions.withColumn("batch_day", F.to_date(F.timestamp_seconds("visitStartTime")))
@@ -185,6 +207,10 @@ def visitor_reach_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitor_reach(_sessions(spark, data_dir))
 
 
+def visitor_weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weekly_retention(_sessions(spark, data_dir))
+
+
 def session_outcomes_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes_by_device(_sessions(spark, data_dir))
 

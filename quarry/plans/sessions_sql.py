@@ -71,3 +71,14 @@ SELECT device.deviceCategory AS device_category, trafficSource.medium AS medium,
        coalesce(sum(totals.pageviews), 0)::BIGINT AS pageviews, coalesce(sum(totals.transactions), 0)::BIGINT AS transactions,
        (count(*) FILTER (WHERE totals.transactions > 0))::DOUBLE / count(*) AS converting_share
 FROM (SELECT DISTINCT * FROM web_sessions) GROUP BY ALL"""
+
+VISITOR_WEEKLY_RETENTION_SQL = """
+WITH visits AS (
+    SELECT DISTINCT fullVisitorId, day - dayofweek(day)::INTEGER AS week
+    FROM (SELECT fullVisitorId, (to_timestamp(visitStartTime) AT TIME ZONE 'UTC')::DATE AS day FROM web_sessions)
+),
+cohorts AS (SELECT fullVisitorId, min(week) AS cohort_week FROM visits GROUP BY fullVisitorId),
+sizes AS (SELECT cohort_week, count(*) AS cohort_visitors FROM cohorts GROUP BY cohort_week)
+SELECT cohort_week, ((week - cohort_week) // 7)::BIGINT AS weeks_since, cohort_visitors,
+       count(*) AS visitors, count(*) / cohort_visitors::DOUBLE AS retained_share
+FROM visits JOIN cohorts USING (fullVisitorId) JOIN sizes USING (cohort_week) GROUP BY cohort_week, week, cohort_visitors"""

@@ -14,7 +14,7 @@ from quarry.functions.time import parse_iso_utc
 from quarry.functions.text import utf8_text
 from quarry.functions.time import iso_utc_text
 from quarry.operators.cells import (
-    CELL_COLUMNS, cells_from_columns, collapse_coordinates, latest_values, nest_cells, upsert_cells,
+    CELL_COLUMNS, cell_at, cells_from_columns, collapse_coordinates, latest_values, nest_cells, upsert_cells,
 )
 from quarry.operators.ranking import top_k
 from quarry.plans.common import lasting_store
@@ -125,38 +125,75 @@ def login_leaderboard(cells: DataFrame, activity: DataFrame, k: int = 2) -> Data
     return ranked.select("user_name", "login_time", "rank")
 
 
-def user_activity_summary(cells: DataFrame, activity: DataFrame) -> DataFrame:
-    """Distinct actions per (user, type) from both sources; an action in both counts once."""
+def user_actions(cells: DataFrame, activity: DataFrame) -> DataFrame:
+    """``user_name``, ``activity_type`` and time ``at`` of the actions in both sources; one in both comes twice."""
     names = latest_values(cells, {"user_name": ("user_info", "user_info")})
     actions = cells.where((F.col("family") == "activity_log") & (F.col("qualifier") == "activity")).select(
         "row_key", utf8_text(F.col("value")).alias("activity_type"), F.col("version").alias("at"))
     from_cells = actions.join(names, "row_key").select("user_name", "activity_type", "at")
     from_log = activity.select("user_name", "activity_type", F.col("activity_time").alias("at"))
-    triples = from_cells.unionByName(from_log).where(
-        F.col("user_name").isNotNull() & F.col("activity_type").isNotNull() & F.col("at").isNotNull()
-    ).distinct()
-    return triples.groupBy("user_name", "activity_type").agg(F.count(F.lit(1)).cast("long").alias("actions"))
+    return from_cells.unionByName(from_log).where("user_name IS NOT NULL AND activity_type IS NOT NULL AND at IS NOT NULL")
+
+
+def login_paths(actions: DataFrame) -> DataFrame:
+    """Each purchase with the user's latest login at or before it and the views from then on.
+
+    Actions at one moment are merged first, which also drops repeated ones. Running totals over a
+    user's moments then give the views up to the purchase less those before the login, so nothing is joined.
+    """
+    moments = actions.where(F.col("activity_type").isin("login", "view", "purchase")).groupBy("user_name", "at").agg(
+        *(F.max((F.col("activity_type") == kind).cast("int")).alias(kind) for kind in ("login", "view", "purchase")))
+    so_far = Window.partitionBy("user_name").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    counted = moments.withColumn("_views", F.sum("view").over(so_far))
+    login = F.max(F.when(F.col("login") == 1, F.struct("at", (F.col("_views") - F.col("view")).alias("before")))).over(so_far)
+    return counted.withColumn("_login", login).where("purchase = 1").select(
+        "user_name", F.col("at").alias("purchase_time"), F.col("_login.at").alias("last_login"),
+        (F.col("_views") - F.coalesce("_login.before", F.lit(0))).cast("long").alias("views"))
+
+
+def renamed_users(cells: DataFrame) -> DataFrame:
+    """Users whose name has changed: the current name and the one before it, by their places in the nested view."""
+    nested = nest_cells(cells.where("family = 'user_info' AND qualifier = 'user_info'"), ["user_info"])
+    current, previous = (utf8_text(cell_at(F.col("user_info"), 0, version)) for version in (0, 1))
+    names = nested.select("row_key", current.alias("user_name"), previous.alias("previous_name"))
+    return names.where("previous_name IS NOT NULL AND NOT user_name <=> previous_name")
+
+
+def user_activity_summary(cells: DataFrame, activity: DataFrame) -> DataFrame:
+    """Distinct actions per (user, type) from both sources; an action in both counts once."""
+    return user_actions(cells, activity).distinct().groupBy("user_name", "activity_type").agg(F.count(F.lit(1)).cast("long").alias("actions"))
 
 
 # -- jobs -----------------------------------------------------------------------------------
 
 def activity_to_cells(spark: SparkSession, data_dir: str, store_root: str | None = None,
                       target: str | None = None) -> DataFrame:
-    """Turn the activity log into cells and append them, once, to the family-partitioned cell log."""
+    """Turn the activity log into cells and append them to the cell log, partitioned by family and batch.
+
+    A batch is known by its content: a rerun writes its partitions again, and other rows make a new batch.
+    """
     store = lasting_store(spark, store_root, NAMESPACE, data_dir, target)
     batch = activity_cells(_activity(spark, data_dir))
-    # The batch is known by its content, so new rows make a new batch and a rerun adds nothing.
     rows, content = batch.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)"))).first()
-    store.append_once("cell_log", f"{rows}_{content or 0}", batch, partition_by=["family"])
+    if rows:
+        store.replace_partitions(batch.withColumn("batch", F.lit(f"{rows}_{content}")), "cell_log", ["family", "batch"])
     return batch
 
 
 def cells_upsert(spark: SparkSession, data_dir: str, store_root: str | None = None, target: str | None = None) -> DataFrame:
-    """Merge the activity-log cells into the stored cell table; written as a new complete version."""
+    """Merge the activity-log cells into the stored cell table; written as a new complete version.
+
+    Cells that reached ``user_cells`` since the last run are taken in; where the stored table holds a
+    coordinate, its value stays, unless the batch has a newer one.
+    """
     batch = activity_cells(_activity(spark, data_dir))
     store = lasting_store(spark, store_root, NAMESPACE, data_dir, target)
-    return store.merge("user_cells", lambda current: upsert_cells(
-        _cells(spark, data_dir) if current is None else current, batch)).select(*CELL_COLUMNS)
+
+    def combine(current: DataFrame | None) -> DataFrame:
+        cells = _cells(spark, data_dir)
+        return upsert_cells(cells if current is None else upsert_cells(cells, current), batch)
+
+    return store.merge("user_cells", combine).select(*CELL_COLUMNS)
 
 
 def cells_nested_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,3 +219,11 @@ def login_leaderboard_job(spark: SparkSession, data_dir: str, k: int = 2) -> Dat
 
 def user_activity_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_activity_summary(_cells(spark, data_dir), _activity(spark, data_dir))
+
+
+def purchase_login_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return login_paths(user_actions(_cells(spark, data_dir), _activity(spark, data_dir)))
+
+
+def user_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    return renamed_users(_cells(spark, data_dir))

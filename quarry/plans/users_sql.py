@@ -78,8 +78,8 @@ SELECT user_name, login_time, rank() OVER (ORDER BY login_time DESC) AS rank FRO
     ORDER BY login_time DESC, user_name ASC LIMIT 2
 )"""
 
-USER_ACTIVITY_SUMMARY_SQL = """
-WITH names AS (
+USER_ACTIONS_CTE = """
+names AS (
     SELECT row_key, TRY(decode(newest_name)) AS user_name FROM (
         SELECT row_key, arg_max(value, version) FILTER (WHERE family = 'user_info' AND qualifier = 'user_info') AS newest_name
         FROM user_cells GROUP BY row_key)
@@ -92,9 +92,30 @@ triples AS (
         UNION ALL
         SELECT user_name, activity_type, activity_time FROM activity_log
     ) WHERE user_name IS NOT NULL AND activity_type IS NOT NULL AND action_time IS NOT NULL
-)
+)"""
+
+USER_ACTIVITY_SUMMARY_SQL = "WITH" + USER_ACTIONS_CTE + """
 SELECT user_name, activity_type, count(*) AS actions FROM triples GROUP BY ALL"""
 
+PURCHASE_LOGIN_PATHS_SQL = "WITH" + USER_ACTIONS_CTE + """,
+paths AS (
+    SELECT p.user_name, p.action_time AS purchase_time, max(l.action_time) AS last_login
+    FROM triples p LEFT JOIN triples l ON l.user_name = p.user_name AND l.activity_type = 'login' AND l.action_time <= p.action_time
+    WHERE p.activity_type = 'purchase' GROUP BY ALL
+)
+SELECT p.user_name, purchase_time, last_login, count(v.user_name) AS views
+FROM paths p LEFT JOIN triples v ON v.user_name = p.user_name AND v.activity_type = 'view' AND v.action_time <= purchase_time
+    AND (last_login IS NULL OR v.action_time >= last_login)
+GROUP BY ALL"""
+
+USER_RENAMES_SQL = """
+WITH names AS (
+    SELECT row_key, TRY(decode(value)) AS name, row_number() OVER (PARTITION BY row_key ORDER BY version DESC) AS place
+    FROM user_cells WHERE family = 'user_info' AND qualifier = 'user_info'
+)
+SELECT a.row_key, a.name AS user_name, b.name AS previous_name FROM names a JOIN names b ON a.row_key = b.row_key
+WHERE a.place = 1 AND b.place = 2 AND b.name IS NOT NULL AND a.name IS DISTINCT FROM b.name"""
+
 ACTIVITY_STREAM_LOGIN_COUNTS_SQL = """
 SELECT user_name, count(*) AS logins FROM (SELECT DISTINCT * FROM activity_log WHERE activity_type = 'login')
 GROUP BY user_name"""

@@ -1,13 +1,13 @@
-"""Named result tables on shared storage, safe for several writers at once.
+"""Named result tables on shared storage.
 
 A :class:`Store` keeps tables as files under ``root/namespace/scope`` and registers each one in the
 session catalog as ``namespace.name`` (an external table: the catalog entry points at the files,
 nothing is copied). The scope separates results of different inputs, parameters or code.
 
-Every write goes to a folder of its own, which counts once Spark's commit has left its ``_SUCCESS``
-marker there, and which nothing overwrites. Readers take the newest complete one. Tables that
-are merged or appended to also keep claims: small files whose creation fails if they exist, so that of
-two runs that start from the same version only one succeeds and the other merges again.
+Every build is written by Spark to a folder of its own, which counts once Spark's commit has left its ``_SUCCESS``
+marker there, and which nothing overwrites. Readers take the newest complete one, so a stopped run
+leaves nothing that counts. Merges read the newest build and write the next. Runs that merge into one table
+have to take turns, as the scheduler or a table format with transactions arranges; builds of other tables may run side by side.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ import time
 import uuid
 from collections.abc import Callable, Iterable
 
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +27,13 @@ from quarry.session import prepare_session
 LEDGER_SCHEMA = "kind string, entry string, version string, at timestamp"
 
 _PACKAGE_DIR = pathlib.Path(__file__).resolve().parent.parent
+_RESULT_CODE = ("functions", "operators", "plans", "sources")  # what stored tables are computed with
 
 
 def code_fingerprint() -> str:
-    """Hash of this package's source, so stored results are rebuilt when the code changes."""
+    """Hash of the source of jobs and operators, so stored results are rebuilt when the code changes."""
     digest = hashlib.sha1()
-    for path in sorted(_PACKAGE_DIR.rglob("*.py")):
+    for path in sorted(p for folder in _RESULT_CODE for p in (_PACKAGE_DIR / folder).glob("*.py")):
         digest.update(path.relative_to(_PACKAGE_DIR).as_posix().encode())
         digest.update(path.read_bytes())
     return digest.hexdigest()[:12]
@@ -132,11 +132,13 @@ class Store:
         self.register(name, target, fmt, options)
         return self.spark.read.format(fmt).schema(df.schema).options(**(options or {})).load(target)
 
-    def create(self, df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
-        """Write a new table; fails when a table of that name already exists."""
-        if not self.claim(name, "created", name):
+    def create(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a new table; fails when one of that name exists. A failed write leaves none."""
+        if self.committed(name):
             raise FileExistsError(f"{self.table_name(name)} exists")
-        return self.save(df, name, fmt=fmt)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}`")
+        df.write.format("parquet").mode("errorifexists").option("path", self.new_folder(name)).saveAsTable(self.table_name(name))
+        return self.spark.table(self.table_name(name))
 
     def read(self, name: str, fmt: str = "parquet") -> DataFrame:
         found = self.location(name)
@@ -235,62 +237,14 @@ class Store:
         self.register(name, found, fmt)
         return self.spark.read.format(fmt).load(found)
 
-    def claim(self, name: str, key: str, value: str) -> bool:
-        """Record ``value`` under ``key`` unless another run has; the file system decides who is first."""
-        path, files = self._file(f"{self.base}/_claims/{name}/{key}")
-        try:
-            stream = files.create(path, False)
-        except Py4JJavaError as error:
-            if files.exists(path):
-                return False
-            raise error
-        stream.write(bytearray(value.encode()))
-        stream.close()
-        return True
-
-    def claims(self, name: str) -> dict[str, str]:
-        """Everything recorded for ``name``, by key in order."""
-        pattern, files = self._file(f"{self.base}/_claims/{name}/*")
-        found = {}
-        for status in sorted(files.globStatus(pattern) or [], key=lambda s: s.getPath().getName()):
-            value = ""
-            for _ in range(50):  # a claim is empty for a moment while it is written
-                stream = files.open(status.getPath())
-                value = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-                stream.close()
-                if value:
-                    break
-                time.sleep(0.1)
-            if value:
-                found[status.getPath().getName()] = value
-        return found
-
     def merge(self, name: str, combine: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
-        """Replace ``name`` by ``combine`` of its current rows (None at first).
-
-        If another run publishes a version meanwhile, its rows are merged too.
-        """
-        while True:
-            versions = self.claims(name)
-            current = self.spark.read.parquet(list(versions.values())[-1]) if versions else None
-            target, merged = self.new_folder(name), combine(current)
-            merged.write.parquet(target)
-            number = int(max(versions, default="0")) + 1
-            if self.claim(name, f"{number:012d}", target):
-                self.register(name, target)
-                return self.spark.read.schema(merged.schema).parquet(target)
-
-    def append_once(self, name: str, key: str, batch: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
-        """Add ``batch`` to ``name`` unless one with its ``key`` is there; returns all batches.
-
-        A batch counts from its claim on, so a run that stops before it can simply be repeated.
-        """
-        if key not in self.claims(name):
-            target = self.new_folder(name)
-            batch.write.partitionBy(*partition_by).parquet(target)
-            self.claim(name, key, target)
-        parts = " UNION ALL ".join("SELECT {} FROM parquet.`{}`".format(", ".join(f"`{c}`" for c in batch.columns), path.replace("`", "``"))
-                                   for path in self.claims(name).values())
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}`")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.table_name(name)} AS {parts}")
+        """Replace ``name`` by ``combine`` of its current rows (None at first)."""
+        return self.save(combine(self.read(name) if self.committed(name) else None), name)
+
+    def replace_partitions(self, df: DataFrame, name: str, partition_by: Iterable[str]) -> DataFrame:
+        """Write ``df`` over the partitions it has rows for; the others stay as they are."""
+        target = f"{self.path(name)}/partitions"
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(target)
+        self.register(name, target)
+        recover_partitions(self.spark, self.table_name(name))
         return self.spark.table(self.table_name(name))

@@ -6,9 +6,12 @@ import math
 
 from pyspark.sql import functions as F
 
-from quarry.plans import ads, flights, sessions, taxi
+from quarry.plans import ads, flights, markets, sessions, taxi
+from quarry.plans.markets_sql import AD_WEEKLY_REACH_SQL
 from quarry.sources.tables import load
 
+from .compare import duck
+
 
 def within(estimate, exact):
     return abs(estimate - exact) <= max(0.05 * exact, 2 if exact < 40 else 0)
@@ -21,6 +24,13 @@ def test_visitor_reach_within_tolerance(spark, sf001):
         assert within(r["visitors"], exact[r["country"]])
 
 
+def test_weekly_reach_within_tolerance(spark, sf001):
+    exact = {tuple(r[:2]): r[2:] for r in duck(sf001).sql(AD_WEEKLY_REACH_SQL).fetchall()}
+    found = {(r["ad_id"], r["week"]): (r["countries"], r["sessions"]) for r in markets.ad_weekly_reach(spark, sf001).collect()}
+    assert found.keys() == exact.keys()
+    assert all(found[k][0] == n and within(found[k][1], m) for k, (n, m) in exact.items())
+
+
 def test_country_reach_within_tolerance(spark, sf001, store_root):
     r = ads.country_reach_job(spark, sf001, store_root).first()
     assert within(r["country_num"], r["exact_num"])

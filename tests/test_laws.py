@@ -75,12 +75,22 @@ def test_cells_upsert_rerun_leaves_the_store_unchanged(spark, sf0001, store_root
     assert rows(users.cells_upsert(spark, sf0001, store_root)) == first
 
 
+def test_cells_that_arrive_later_are_merged_too(spark, sf0001, tmp_path, store_root):
+    cells, half = load(spark, sf0001, "user_cells"), F.xxhash64("row_key") % 2 == 0
+    load(spark, sf0001, "activity_log").write.parquet(str(tmp_path / "activity_log.parquet"))
+    cells.where(half).write.parquet(str(tmp_path / "user_cells.parquet"))
+    users.cells_upsert(spark, str(tmp_path), store_root)
+    cells.where(~half).write.mode("append").parquet(str(tmp_path / "user_cells.parquet"))
+    assert rows(users.cells_upsert(spark, str(tmp_path), store_root)) == rows(users.cells_upsert(spark, sf0001, store_root))
+
+
 def test_activity_cells_are_appended_once(spark, sf0001, store_root):
     batch = users.activity_to_cells(spark, sf0001, store_root).count()
     users.activity_to_cells(spark, sf0001, store_root)
-    # A run that stopped between writing its batch and claiming it leaves nothing that counts.
-    store = lasting_store(spark, store_root, users.NAMESPACE, sf0001)
-    load(spark, sf0001, "user_cells").write.partitionBy("family").parquet(store.new_folder("cell_log"))
+    # A run that stopped halfway through its batch is repaired by the next one.
+    stored = spark.table("users.cell_log")
+    part = spark.createDataFrame(stored.limit(5).collect(), stored.schema)
+    lasting_store(spark, store_root, users.NAMESPACE, sf0001).replace_partitions(part, "cell_log", ["family", "batch"])
     users.activity_to_cells(spark, sf0001, store_root)
     log = spark.table("users.cell_log")
     assert log.count() == batch

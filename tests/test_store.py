@@ -6,6 +6,7 @@ import os
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import ads, flights, sessions, taxi
@@ -37,14 +38,28 @@ def test_a_folder_with_only_a_marker_is_built_again(spark, store_root):
     assert store.stage("numbers", lambda: spark.range(7)).count() == 7
 
 
-def test_merges_at_once_lose_no_batch(spark, store_root):
-    def add(k):
-        return Store(spark, store_root, "side", "three").merge(
+def test_merges_build_on_one_another(spark, store_root):
+    for k in range(4):
+        Store(spark, store_root, "side", "three").merge(
             "all", lambda now: spark.range(k, k + 1) if now is None else now.union(spark.range(k, k + 1)))
+    assert rows(Store(spark, store_root, "side", "three").read("all")) == rows(spark.table("side.all")) == rows(spark.range(4))
 
-    with ThreadPoolExecutor(4) as pool:
-        list(pool.map(add, range(4)))
-    assert rows(Store(spark, store_root, "side", "three").merge("all", lambda now: now)) == rows(spark.range(4))
+
+def test_a_failed_write_leaves_the_name_free(spark, store_root):
+    store = Store(spark, store_root, "side", "five")
+    with pytest.raises(Exception, match="made to fail"):
+        store.create(spark.range(3).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")), "fresh")
+    assert store.create(spark.range(3), "fresh").count() == 3
+    with pytest.raises(FileExistsError):
+        store.create(spark.range(3), "fresh")
+
+
+def test_only_the_partitions_of_a_batch_are_replaced(spark, store_root):
+    store = Store(spark, store_root, "side", "six")
+    first = spark.range(10).withColumn("half", F.col("id") % 2)
+    store.replace_partitions(first, "parts", ["half"])
+    found = store.replace_partitions(spark.range(3).withColumn("half", F.lit(1)), "parts", ["half"])
+    assert sorted((r["half"], r["id"]) for r in found.collect()) == [(0, i) for i in (0, 2, 4, 6, 8)] + [(1, i) for i in range(3)]
 
 
 def test_partitioned_tables_have_all_rows_by_name(spark, store_root):
