@@ -77,7 +77,9 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, the one with the largest ``doc_id``."""
     scratch = Scratch(docs.sparkSession)
     keyed = saved_rows(docs, scratch)
-    return without_rows(keyed, _grouped_rows(keyed.select(ROW, "doc.doc_id", "doc.text"), scratch).where("NOT kept"))
+    dropped = scratch.save(_grouped_rows(keyed.select(ROW, "doc.doc_id", "doc.text"), scratch).where("NOT kept").select(ROW))
+    scratch.drop_others(keyed, dropped)
+    return without_rows(keyed, dropped)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.llm.rows import ROW, Scratch, compressed_texts, saved_rows, slices, text_bytes, unpacked
 from quarry.sources.tables import load
 
-SPAN = 400  # bytes of a repeated string
+SPAN = 400  # bytes of a repeated string, unless another number is asked for; more than REACH
 GRAM = 32  # bytes whose hash makes a position an anchor
 REACH = 128  # starts handled together: they share SPAN - REACH + 1 bytes
 CHUNK = 1 << 20  # positions hashed at once
@@ -47,30 +48,30 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:n], ahead[width - 1 : width - 1 + n])
 
 
-def find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def find_stretches(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
     """Cut the possible starts of each text into stretches that equal strings cut alike.
 
-    Every ``SPAN``-byte string has an anchor, its gram with the smallest hash, at a place that depends
+    Every ``span``-byte string has an anchor, its gram with the smallest hash, at a place that depends
     on the string alone. Neighbouring starts with one anchor form a stretch; ``core`` hashes the
     bytes that all its strings share, so strings can be equal only if their cores are. ``own`` hashes
     the whole stretch another way; together they tell equal stretches.
     """
-    powers, inverse = _powers(_BASE, CHUNK + SPAN), _powers(pow(_BASE, -1, 2**64), CHUNK + SPAN)
-    shared = SPAN - REACH + 1
+    powers, inverse = _powers(_BASE, CHUNK + span), _powers(pow(_BASE, -1, 2**64), CHUNK + span)
+    shared = span - REACH + 1
     for batch in batches:
         for part in slices(batch, "text"):
             data, offsets = text_bytes(part.column("text"))
             rows = part.column(ROW).to_numpy()
-            for origin in range(0, len(data) - SPAN + 1, CHUNK):
-                own = data[origin : origin + CHUNK + SPAN - 1]
+            for origin in range(0, len(data) - span + 1, CHUNK):
+                own = data[origin : origin + CHUNK + span - 1]
                 sums = prefix_hashes(own, powers)
                 grams = (sums[GRAM:] - sums[:-GRAM]) * inverse[: len(own) - GRAM + 1]
                 grams = (grams ^ grams >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
                 order = grams & np.uint64(0xFFFFFFFF00000000) | np.arange(len(grams), dtype=np.uint64)
-                anchor = (_window_minimum(order, SPAN - GRAM + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+                anchor = (_window_minimum(order, span - GRAM + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
                 starts = np.arange(len(anchor))
                 source = np.searchsorted(offsets, starts + origin, side="right") - 1
-                inside = starts + origin + SPAN <= offsets[source + 1]
+                inside = starts + origin + span <= offsets[source + 1]
                 starts, anchor, source = starts[inside], anchor[inside], source[inside]
                 if not len(starts):
                     continue
@@ -80,16 +81,16 @@ def find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 core = anchor[first] - REACH * step[first]
                 key = (sums[core + shared] - sums[core]) * inverse[core] + step[first].astype(np.uint64)
                 sums = prefix_hashes(own, powers, _OTHER_BYTE)
-                whole = (sums[starts[last] + SPAN] - sums[starts[first]]) * inverse[starts[first]]
+                whole = (sums[starts[last] + span] - sums[starts[first]]) * inverse[starts[first]]
                 yield pa.RecordBatch.from_pydict({
                     ROW: rows[source[first]], "start": (starts[first] + origin - offsets[source[first]]).astype(np.int32),
                     "more": (last - first).astype(np.int16), "lead": (core - starts[first]).astype(np.int16),
                     "core": key.view(np.int64), "own": whole.view(np.int64)})
 
 
-def common_length(sums: np.ndarray, powers: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many bytes, up to ``SPAN``, the suffixes at ``a`` and ``b`` have in common, by binary search."""
-    low, high = np.zeros(len(a), np.int64), np.full(len(a), SPAN)
+def common_length(sums: np.ndarray, powers: np.ndarray, a: np.ndarray, b: np.ndarray, span: int) -> np.ndarray:
+    """How many bytes, up to ``span``, the suffixes at ``a`` and ``b`` have in common, by binary search."""
+    low, high = np.zeros(len(a), np.int64), np.full(len(a), span)
     while (low < high).any():
         middle = (low + high + 1) // 2
         same = (sums[a + middle] - sums[a]) * powers[b] == (sums[b + middle] - sums[b]) * powers[a]
@@ -97,7 +98,8 @@ def common_length(sums: np.ndarray, powers: np.ndarray, a: np.ndarray, b: np.nda
     return low
 
 
-def sort_suffixes(data: np.ndarray, sums: np.ndarray, powers: np.ndarray, items: np.ndarray, bucket: np.ndarray) -> np.ndarray:
+def sort_suffixes(data: np.ndarray, sums: np.ndarray, powers: np.ndarray, items: np.ndarray, bucket: np.ndarray,
+                  span: int) -> np.ndarray:
     """Merge-sort the suffixes at ``items`` inside each run of equal ``bucket`` by their first bytes.
 
     All merges of a level run together: each suffix finds its place in the run it merges with by
@@ -116,9 +118,9 @@ def sort_suffixes(data: np.ndarray, sums: np.ndarray, powers: np.ndarray, items:
         while len(open_ := np.flatnonzero(low < high)):
             middle = (low[open_] + high[open_]) // 2
             a, b = items[middle], items[open_]
-            same = common_length(sums, powers, a, b)
-            tied = same == SPAN
-            step = np.minimum(same, SPAN - 1)
+            same = common_length(sums, powers, a, b, span)
+            tied = same == span
+            step = np.minimum(same, span - 1)
             smaller = np.where(tied, after[open_], data[a + step] < data[b + step])
             low[open_] = np.where(smaller, middle + 1, low[open_])
             high[open_] = np.where(smaller, high[open_], middle)
@@ -129,26 +131,26 @@ def sort_suffixes(data: np.ndarray, sums: np.ndarray, powers: np.ndarray, items:
     return items
 
 
-def repeated_starts(texts: list[bytes], leads: np.ndarray, cores: np.ndarray) -> list[np.ndarray]:
-    """For each text, the starts of ``SPAN``-byte strings that also occur in another one of its core."""
+def repeated_starts(texts: list[bytes], leads: np.ndarray, cores: np.ndarray, span: int) -> list[np.ndarray]:
+    """For each text, the starts of ``span``-byte strings that also occur in another one of its core."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     lengths = np.array([len(t) for t in texts])
     begins = np.cumsum(lengths) - lengths
     powers = _powers(_BASE, len(data) + 1)
     sums = prefix_hashes(data, powers)
-    counts = lengths - SPAN + 1
+    counts = lengths - span + 1
     source = np.repeat(np.arange(len(texts)), counts)
     start = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     # Equal strings have equal cores at equal distances, so only those are compared.
     group = np.unique(cores, return_inverse=True)[1][source] * (REACH + 1) + leads[source] - start
     order = np.argsort(group, kind="stable")
     items, group = (begins[source] + start)[order], group[order]
-    items = sort_suffixes(data, sums, powers, items, group)
+    items = sort_suffixes(data, sums, powers, items, group, span)
     pairs = np.flatnonzero(group[1:] == group[:-1])
     a, b = items[pairs], items[pairs + 1]
-    equal = common_length(sums, powers, a, b) == SPAN
+    equal = common_length(sums, powers, a, b, span) == span
     a, b = a[equal], b[equal]
-    reach = np.arange(SPAN)
+    reach = np.arange(span)
     for at in range(0, len(a), 20_000):  # hashes may collide, bytes cannot
         true = (data[a[at : at + 20_000, None] + reach] == data[b[at : at + 20_000, None] + reach]).all(axis=1)
         a[at : at + 20_000][~true] = b[at : at + 20_000][~true] = -1
@@ -164,8 +166,8 @@ def _runs(starts: np.ndarray) -> tuple[list[int], list[int]]:
     return starts[np.append(0, cut)].tolist(), starts[np.append(cut, len(starts)) - 1].tolist()
 
 
-def _compare(group: pd.DataFrame) -> pd.DataFrame:
-    starts = repeated_starts(group["text"].tolist(), group["lead"].to_numpy(), group["core"].to_numpy())
+def _compare(group: pd.DataFrame, span: int) -> pd.DataFrame:
+    starts = repeated_starts(group["text"].tolist(), group["lead"].to_numpy(), group["core"].to_numpy(), span)
     some = [i for i, s in enumerate(starts) if len(s)]
     runs = [_runs(starts[i]) for i in some]
     return group.iloc[some][KIND].assign(first=[r[0] for r in runs], last=[r[1] for r in runs])
@@ -174,27 +176,27 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
 KIND = ["core", "own", "lead", "more"]  # equal stretches agree in these
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
     """The bytes of the stretches that are asked for in each text."""
     for batch in batches:
         for part in slices(batch, "packed"):
             found, texts = [], []
             for text, own in zip(unpacked(part.column("packed")), part.column("stretches").to_pylist()):
                 found += own
-                texts += [text[s["start"] : s["start"] + s["more"] + SPAN] for s in own]
+                texts += [text[s["start"] : s["start"] + s["more"] + span] for s in own]
             kinds = pa.Table.from_pylist(found, pa.schema([("core", pa.int64()), ("own", pa.int64()), ("lead", pa.int16()), ("more", pa.int16())]))
             yield from kinds.append_column("text", pa.array(texts, pa.binary())).combine_chunks().to_batches()
 
 
-def repeated_spans(keyed: DataFrame, scratch: Scratch) -> DataFrame:
-    """Byte spans of the texts in ``keyed`` (see :func:`saved_rows`) covered by strings of ``SPAN`` bytes that start in two places or more.
+def repeated_spans(keyed: DataFrame, scratch: Scratch, span: int = SPAN) -> DataFrame:
+    """Byte spans of the texts in ``keyed`` (see :func:`saved_rows`) covered by strings of ``span`` bytes that start in two places or more.
 
     Returns ``row`` and ``spans``, an array of (``begin``, ``end``) that may overlap, for the rows that
     have any. Matches may overlap and may lie in one text; they never cross texts.
     """
-    long_ = keyed.select(ROW, "doc.text").where(F.octet_length("text") >= SPAN)
+    long_ = keyed.select(ROW, "doc.text").where(F.octet_length("text") >= span)
     stretches = scratch.save(long_.mapInArrow(
-        find_stretches, f"{ROW} long, start int, more short, lead short, core long, own long"))
+        partial(find_stretches, span=span), f"{ROW} long, start int, more short, lead short, core long, own long"))
     shared = stretches.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
     common = scratch.save(stretches.join(shared.hint("merge"), "core"))
     scratch.drop(stretches)
@@ -207,23 +209,25 @@ def repeated_spans(keyed: DataFrame, scratch: Scratch) -> DataFrame:
         F.collect_list(F.struct("at.start", *KIND)).alias("stretches"))
     texts = compressed_texts(keyed, F.lit(0)).select(ROW, "packed")
     mixed = scratch.save(texts.join(wanted.hint("merge"), ROW).mapInArrow(
-        _cut, "core long, own long, lead short, more short, text binary"))
+        partial(_cut, span=span), "core long, own long, lead short, more short, text binary"))
     mixed = mixed.join(sizes.select("core", "kinds"), "core")
 
     groups = max(1, kinds.count() // GROUP)
     result = "core long, own long, lead short, more short, first array<int>, last array<int>"
     compared = mixed.where(F.col("kinds") <= GROUP).groupBy(
-        F.pmod(F.xxhash64("core"), F.lit(groups)).alias("group")).applyInPandas(_compare, result)
+        F.pmod(F.xxhash64("core"), F.lit(groups)).alias("group")).applyInPandas(lambda group: _compare(group, span), result)
     # Very many kinds around one core: their strings are counted, which needs no common task.
     strings = mixed.where(F.col("kinds") > GROUP).select(*KIND, "text", F.explode(F.sequence(F.lit(0), F.col("more").cast("int"))).alias("at"))
-    strings = strings.select(*KIND, "at", F.expr(f"substring(text, at + 1, {SPAN})").alias("string"))
+    strings = strings.select(*KIND, "at", F.expr(f"substring(text, at + 1, {span})").alias("string"))
     twice = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
     counted = strings.join(twice, "string").select(*KIND, F.array("at").alias("first"), F.array("at").alias("last"))
 
     found = whole.unionByName(compared).unionByName(counted)
     spans = common.join(found, KIND).select(ROW, "start", F.explode(F.arrays_zip("first", "last")).alias("run"))
-    return spans.groupBy(ROW).agg(F.collect_list(F.struct(
-        (F.col("start") + F.col("run.first")).alias("begin"), (F.col("start") + F.col("run.last") + SPAN).alias("end"))).alias("spans"))
+    spans = scratch.save(spans.groupBy(ROW).agg(F.collect_list(F.struct(
+        (F.col("start") + F.col("run.first")).alias("begin"), (F.col("start") + F.col("run.last") + span).alias("end"))).alias("spans")))
+    scratch.drop_others(keyed, spans)
+    return spans
 
 
 def merge_spans(spans: list[dict]) -> list[tuple[int, int]]:
@@ -237,15 +241,16 @@ def merge_spans(spans: list[dict]) -> list[tuple[int, int]]:
     return merged
 
 
-def map_kept(docs: DataFrame, added: str, describe: Callable[[bytes | None, list, bytes], tuple]) -> DataFrame:
+def map_kept(docs: DataFrame, added: str, describe: Callable[[bytes | None, list, bytes], tuple],
+             span: int = SPAN, words: int = 0) -> DataFrame:
     """Remove repeated passages; ``describe`` gives the ``added`` columns of each text.
 
     It gets the text's bytes, the removed spans and the bytes that are left. The other columns of ``docs``
-    come back in a struct ``doc``.
+    come back in a struct ``doc``. Repeated passages of fewer than ``words`` words stay.
     """
     scratch = Scratch(docs.sparkSession)
     keyed = saved_rows(docs, scratch)
-    spans = repeated_spans(keyed, scratch)
+    spans = repeated_spans(keyed, scratch, span)
     rows = compressed_texts(keyed, *(F.col("doc").getField(c).alias(c) for c in docs.columns if c != "text"))
     joined = rows.join(spans.hint("merge"), ROW, "left").select("doc", "packed", "spans")
     schema = joined.select("doc", *(F.lit(None).cast(c.split()[1]).alias(c.split()[0]) for c in added.split(", "))).schema
@@ -256,7 +261,7 @@ def map_kept(docs: DataFrame, added: str, describe: Callable[[bytes | None, list
             for part in slices(batch, "packed"):
                 found = []
                 for data, own in zip(unpacked(part.column("packed")), part.column("spans").to_pylist()):
-                    merged, at, left = merge_spans(own or []), 0, []
+                    merged, at, left = [s for s in merge_spans(own or []) if len(data[s[0] : s[1]].split()) >= words], 0, []
                     for begin, end in merged:
                         left.append(data[at:begin])
                         at = end
@@ -267,13 +272,13 @@ def map_kept(docs: DataFrame, added: str, describe: Callable[[bytes | None, list
     return joined.mapInArrow(apply, schema)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with every passage of ``SPAN`` or more bytes that occurs twice cut out of ``text``.
+def remove_repeats(docs: DataFrame, span: int = SPAN, words: int = 0) -> DataFrame:
+    """``docs`` with every passage of ``span`` or more bytes, and ``words`` or more words, that occurs twice cut out of ``text``.
 
     All its occurrences go. A character cut in two goes entirely, a null text stays null, and a text
     that is repeated as a whole becomes empty.
     """
-    result = map_kept(docs, "kept string", lambda data, removed, kept: (None if data is None else kept.decode("utf-8", "ignore"),))
+    result = map_kept(docs, "kept string", lambda data, removed, kept: (None if data is None else kept.decode("utf-8", "ignore"),), span, words)
     return result.select(*(F.col("kept").alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns))
 
 

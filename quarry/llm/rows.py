@@ -47,6 +47,7 @@ class Scratch:
         self.spark = spark
         self.root = f"{ensure_checkpoint_dir(spark, default_root(spark))}/tables-{uuid4().hex}"
         self._saved = 0
+        self._kept: dict[str, DataFrame] = {}
 
     def save(self, df: DataFrame, compression: str | None = None) -> DataFrame:
         self._saved += 1
@@ -54,13 +55,23 @@ class Scratch:
         df.write.parquet(path, compression=compression)
         stored = self.spark.read.schema(df.schema).parquet(path)
         stored._scratch_path = path
+        self._kept[path] = stored
         return stored
 
     def drop(self, stored: DataFrame) -> None:
         """Remove a table that :meth:`save` wrote, once nothing reads it any more."""
+        if self._kept.pop(stored._scratch_path, None) is None:
+            return
         path = self.spark._jvm.org.apache.hadoop.fs.Path(stored._scratch_path)
         path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
+    def drop_others(self, *needed: DataFrame) -> None:
+        """Remove all tables of this object but those that the result still reads."""
+        paths = {stored._scratch_path for stored in needed}
+        for path, stored in list(self._kept.items()):
+            if path not in paths:
+                self.drop(stored)
+
 
 def slices(batch: pa.RecordBatch, column: str, most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``most`` bytes in ``column``; a longer row is alone.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,7 +18,9 @@ from quarry.sources.tables import load
 WORDS = 5
 LEAST = 80  # hundredths of the union that two sets must share
 LOWEST = 20  # shingles with the smallest hashes; linked sets share one but for a chance of 0.2 ** 20
-BITS = 2048  # in a signature
+SKETCH = 48  # shingles with the smallest hashes that a row carries along
+COMMON = 4  # a linked pair has a quarter of its sketches in common, but for a chance near 1e-16
+BITS, SKETCH_BITS = 2048, 1024  # in a signature of all shingles, and of the sketch
 FAN = 8  # children of a tree node
 BLOCK = 2000
 
@@ -59,10 +61,10 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return found
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def signature(shingles: np.ndarray, size: int = BITS) -> np.ndarray:
     """A bitmap with a bit for each shingle; several may share one."""
-    bits = np.zeros(BITS, bool)
-    bits[(shingles >> np.uint64(40)).astype(np.int64) % BITS] = True
+    bits = np.zeros(size, bool)
+    bits[(_mixed(shingles) >> np.uint64(40)).astype(np.int64) % size] = True
     return np.packbits(bits)
 
 
@@ -114,20 +116,58 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [part.column(ROW), pa.array([len(s) for s in sets], pa.int64()), pa.array([f"{a:x}-{b:x}" for a, b in totals]),
                  pa.array([s[:LOWEST].view(np.int64) for s in sets], pa.list_(pa.int64())),
-                 pa.array([signature(s).tobytes() for s in sets], pa.binary())],
-                names=[ROW, "n", "digest", "lowest", "bits"])
+                 pa.array([signature(s).tobytes() for s in sets], pa.binary()),
+                 pa.array([signature(s[:SKETCH], SKETCH_BITS).tobytes() for s in sets], pa.binary())],
+                names=[ROW, "n", "digest", "lowest", "bits", "sketch"])
 
 
-def _cross(group: pd.DataFrame) -> pd.DataFrame:
-    rows, sizes, own = (group[c].to_numpy() for c in (ROW, "n", "root"))
-    bits, found = group["bits"].tolist(), [np.zeros((0, 2), np.int64)]
-    for left, right, same in units(group, ["token"]):
-        both = left if same else np.concatenate([left, right])
-        side = None if same else np.repeat([0, 1], [len(left), len(right)])
-        a, b = tree_join(np.frombuffer(b"".join([bits[k] for k in both]), np.uint8).reshape(len(both), -1), sizes[both], own[both], side)
-        found.append(np.stack([rows[both[a]], rows[both[b]]], axis=1))
-    pairs = np.sort(np.concatenate(found), axis=1)
-    return pd.DataFrame(np.unique(pairs, axis=0), columns=["a", "b"])
+def alike(sketches: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the sketches at ``a`` and ``b`` have enough in common for their sets to be similar.
+
+    Signatures of long texts are nearly full and tell little; the smallest hashes still do. A hash among the
+    smallest of the union that is in both sets is in both sketches, whose common bits are counted.
+    """
+    held = np.minimum(sizes, SKETCH)
+    hidden = held - np.bitwise_count(sketches).sum(axis=1, dtype=np.int64)
+    enough = np.zeros(len(a), bool)
+    for at in range(0, len(a), 100_000):
+        i, j = a[at : at + 100_000], b[at : at + 100_000]
+        shared = np.bitwise_count(sketches[i] & sketches[j]).sum(axis=1, dtype=np.int64) + np.minimum(hidden[i], hidden[j])
+        enough[at : at + 100_000] = COMMON * shared >= np.minimum(held[i], held[j])
+    return enough
+
+
+def table(bitmaps: list[bytes], rows: np.ndarray) -> np.ndarray:
+    """The bitmaps of ``rows``, one a row."""
+    return np.frombuffer(b"".join([bitmaps[k] for k in rows]), np.uint64).reshape(len(rows), -1)
+
+
+def _cross(partner: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Finds pairs of rows that may be similar, between different components that meet at a token.
+
+    With ``partner`` "first" or "last", a component gets only one pair per meeting, with the first or last of those
+    before it: that joins most groups without listing all their pairs. ``more`` says that others were left out.
+    """
+    def find(group: pd.DataFrame) -> pd.DataFrame:
+        rows, sizes, own, tokens = (group[c].to_numpy() for c in (ROW, "n", "root", "token"))
+        bits, sketches, found = group["bits"].tolist(), group["sketch"].tolist(), [np.zeros((0, 4), np.int64)]
+        for left, right, same in units(group, ["token"]):
+            both = left if same else np.concatenate([left, right])
+            side = None if same else np.repeat([0, 1], [len(left), len(right)])
+            a, b = tree_join(table(bits, both), sizes[both], own[both], side)
+            near = alike(table(sketches, both), sizes[both], a, b)
+            a, b = both[a[near]], both[b[near]]
+            more = 0
+            if partner != "every" and len(a):
+                low, high = np.sort(np.stack([own[a], own[b]]), axis=0)
+                order = np.lexsort([low if partner == "first" else -low, high])
+                first = order[np.append(True, np.diff(high[order]) != 0)]
+                more = int(len(first) < len(a))
+                a, b = a[first], b[first]
+            found.append(np.stack([np.minimum(rows[a], rows[b]), np.maximum(rows[a], rows[b]), tokens[a], np.full(len(a), more)], axis=1))
+        return pd.DataFrame(np.concatenate(found), columns=["a", "b", "token", "more"])
+
+    return find
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
@@ -143,7 +183,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame
     one, other = (whole.select(F.col(ROW).alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     total = F.size("of_a") + F.size("of_b")
-    return scratch.save(pairs.join(one, "a").join(other, "b").where(shared * (100 + LEAST) >= total * LEAST).select("a", "b"))
+    found = scratch.save(pairs.join(one, "a").join(other, "b").where(shared * (100 + LEAST) >= total * LEAST).select("a", "b"))
+    scratch.drop(whole)
+    return found
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -156,7 +198,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     Rows meet where they share one of their lowest shingle hashes. First each row is compared with one hub of
     every such meeting, which settles most groups of copies with few comparisons. Where rows of different
     components still meet, signature trees find the remaining pairs that may be similar. Whole sets decide
-    about every pair. Equal sets are compared once; very popular shingles are dealt out in blocks.
+    about every pair. A component first gets one pair per meeting, which joins most groups; only where different ones still
+    meet are their other pairs looked at. Equal sets are compared once; very popular shingles are dealt out in blocks.
     """
     scratch = Scratch(docs.sparkSession)
     return _similar_rows(saved_rows(docs.select("doc_id", "text"), scratch), scratch)
@@ -166,7 +209,7 @@ def _similar_rows(keyed: DataFrame, scratch: Scratch) -> DataFrame:
     """:func:`similar_documents` over rows that have their keys."""
     texts = keyed.select(ROW, F.coalesce("doc.text", F.lit("")).alias("text"))
     described = scratch.save(texts.mapInArrow(
-        _describe, f"{ROW} long, n long, digest string, lowest array<long>, bits binary"))
+        _describe, f"{ROW} long, n long, digest string, lowest array<long>, bits binary, sketch binary"))
     equal = described.where("n > 0").groupBy("n", "digest").agg(F.min(ROW).alias("rep"), F.count(F.lit(1)).alias("times"))
     copies = described.join(equal.where("times > 1"), ["n", "digest"]).where(f"{ROW} <> rep").select(
         F.col(ROW).alias("a"), F.col("rep").alias("b"))
@@ -191,18 +234,29 @@ def _similar_rows(keyed: DataFrame, scratch: Scratch) -> DataFrame:
     links = copies.unionByName(_verified(near, texts, scratch))
 
     roots = connected_components(links, scratch).withColumnRenamed("node", ROW)
-    placed = tokens.join(roots, ROW, "left").withColumn("root", F.coalesce("root", ROW))
-    mixed = placed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("token")
-    members = placed.join(mixed, "token").join(single.select(ROW, "bits"), ROW)
-    cross = in_block_pairs(scratch.save(members), ["token"], BLOCK).groupBy("part").applyInPandas(_cross, "a long, b long")
     tried = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    cross = scratch.save(cross.distinct().join(tried, ["a", "b"], "left_anti"))
-    roots = connected_components(links.unionByName(_verified(cross, texts, scratch)), scratch).withColumnRenamed("node", ROW)
+    meeting = tokens
+    for partner in ("first", "last", "every"):
+        placed = meeting.join(roots, ROW, "left").withColumn("root", F.coalesce("root", ROW))
+        mixed = placed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("token")
+        members = scratch.save(placed.join(mixed, "token").join(single.select(ROW, "bits", "sketch"), ROW))
+        cross = scratch.save(in_block_pairs(members, ["token"], BLOCK).groupBy("part").applyInPandas(
+            _cross(partner), "a long, b long, token long, more long"))
+        scratch.drop(members)
+        fresh = scratch.save(cross.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"))
+        links = links.unionByName(_verified(fresh, texts, scratch))
+        roots = connected_components(links, scratch).withColumnRenamed("node", ROW)
+        # Where pairs were left out, they count unless their components are joined by now.
+        meeting, tried = tokens.join(cross.where("more = 1").select("token").distinct(), "token"), tried.unionByName(fresh)
+        if meeting.isEmpty():
+            break
 
     ids = keyed.select(ROW, "doc.doc_id").join(described.select(ROW, "n"), ROW).join(roots, ROW, "left")
     ids = ids.withColumn("root", F.coalesce("root", ROW))
     names = ids.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return ids.join(names, "root").select(ROW, "doc_id", F.col("n").alias("n_shingles"), "component_id", "root")
+    found = scratch.save(ids.join(names, "root").select(ROW, "doc_id", F.col("n").alias("n_shingles"), "component_id", "root"))
+    scratch.drop_others(keyed, found)
+    return found
 
 
 def keep_one_of_similar(docs: DataFrame) -> DataFrame:
