@@ -1,7 +1,8 @@
 """Turn raw documents into packed training sequences.
 
 Each stage takes the session, the documents that its predecessor kept and the folder of the tables;
-all but the last return documents with the same columns. Between stages the rows are written as
+all but the last return documents with the same columns. Documents with a null or empty text, or without letters, go in the
+first stage; a document whose text is emptied by a later stage stays, and packs as its end mark alone. Rows with equal ids are told apart. Between stages the rows are written as
 Parquet and read again, so a lost executor never repeats an earlier stage.
 """
 
@@ -35,8 +36,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that occur more than once out of the texts."""
-    return remove_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Cut passages of over 50 words that occur more than once out of the texts; such a passage has 256 bytes or more."""
+    return remove_repeats(docs, span=256, words=51).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
