@@ -23,6 +23,7 @@ COMMON = 4  # a linked pair has a quarter of its sketches in common, but for a c
 BITS, SKETCH_BITS = 2048, 1024  # in a signature of all shingles, and of the sketch
 FAN = 8  # children of a tree node
 BLOCK = 2000
+FEW = 4  # pairs a row
 
 _MIX = np.random.default_rng(23).integers(1, 2**63, WORDS + 1, dtype=np.uint64) | np.uint64(1)
 
@@ -142,11 +143,11 @@ def table(bitmaps: list[bytes], rows: np.ndarray) -> np.ndarray:
     return np.frombuffer(b"".join([bitmaps[k] for k in rows]), np.uint64).reshape(len(rows), -1)
 
 
-def _cross(partner: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _cross(every: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Finds pairs of rows that may be similar, between different components that meet at a token.
 
-    With ``partner`` "first" or "last", a component gets only one pair per meeting, with the first or last of those
-    before it: that joins most groups without listing all their pairs. ``more`` says that others were left out.
+    Unless ``every`` pair is wanted, a meeting with more than ``FEW`` pairs a row gives each component one pair only, with
+    the first of the others: that joins a large group without listing all its pairs. ``more`` marks such meetings.
     """
     def find(group: pd.DataFrame) -> pd.DataFrame:
         rows, sizes, own, tokens = (group[c].to_numpy() for c in (ROW, "n", "root", "token"))
@@ -158,12 +159,11 @@ def _cross(partner: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
             near = alike(table(sketches, both), sizes[both], a, b)
             a, b = both[a[near]], both[b[near]]
             more = 0
-            if partner != "every" and len(a):
+            if not every and len(a) > FEW * len(both):
                 low, high = np.sort(np.stack([own[a], own[b]]), axis=0)
-                order = np.lexsort([low if partner == "first" else -low, high])
+                order = np.lexsort([low, high])
                 first = order[np.append(True, np.diff(high[order]) != 0)]
-                more = int(len(first) < len(a))
-                a, b = a[first], b[first]
+                a, b, more = a[first], b[first], 1
             found.append(np.stack([np.minimum(rows[a], rows[b]), np.maximum(rows[a], rows[b]), tokens[a], np.full(len(a), more)], axis=1))
         return pd.DataFrame(np.concatenate(found), columns=["a", "b", "token", "more"])
 
@@ -198,8 +198,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     Rows meet where they share one of their lowest shingle hashes. First each row is compared with one hub of
     every such meeting, which settles most groups of copies with few comparisons. Where rows of different
     components still meet, signature trees find the remaining pairs that may be similar. Whole sets decide
-    about every pair. A component first gets one pair per meeting, which joins most groups; only where different ones still
-    meet are their other pairs looked at. Equal sets are compared once; very popular shingles are dealt out in blocks.
+    about every pair. Where very many pairs meet, each component first gets one of them, which joins most groups; only where
+    different ones still meet are the other pairs looked at. Equal sets are compared once; very popular shingles are dealt out in blocks.
     """
     scratch = Scratch(docs.sparkSession)
     return _similar_rows(saved_rows(docs.select("doc_id", "text"), scratch), scratch)
@@ -236,12 +236,12 @@ def _similar_rows(keyed: DataFrame, scratch: Scratch) -> DataFrame:
     roots = connected_components(links, scratch).withColumnRenamed("node", ROW)
     tried = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     meeting = tokens
-    for partner in ("first", "last", "every"):
+    for every in (False, True):
         placed = meeting.join(roots, ROW, "left").withColumn("root", F.coalesce("root", ROW))
         mixed = placed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("token")
         members = scratch.save(placed.join(mixed, "token").join(single.select(ROW, "bits", "sketch"), ROW))
         cross = scratch.save(in_block_pairs(members, ["token"], BLOCK).groupBy("part").applyInPandas(
-            _cross(partner), "a long, b long, token long, more long"))
+            _cross(every), "a long, b long, token long, more long"))
         scratch.drop(members)
         fresh = scratch.save(cross.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"))
         links = links.unionByName(_verified(fresh, texts, scratch))
