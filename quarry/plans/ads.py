@@ -180,7 +180,7 @@ def ad_actions_long(latest: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def spread(trends: DataFrame, sides: list[tuple[DataFrame, str, str]], rows_per_task: int = 500_000) -> DataFrame:
-    """Deal trend rows out evenly, over as many tasks as the result of joining them to ``sides`` needs.
+    """Deal trend rows out evenly, over as many tasks as the result of joining them to ``sides`` needs, and all cores at least.
 
     Each row fans out to (coverage rows of its code) x (ads of its country) rows, hundreds of times the input,
     so the input's size says little. The result is counted from the number of rows per country on each
@@ -192,7 +192,8 @@ def spread(trends: DataFrame, sides: list[tuple[DataFrame, str, str]], rows_per_
         countries = countries.join(sizes, F.col(own) == F.col(f"_key{i}"), "left") \
             .withColumn("_rows", F.col("_rows") * F.coalesce(f"_size{i}", F.lit(1)))
     rows = countries.agg(F.sum("_rows")).first()[0] or 0
-    return trends.repartition(max(1, -(-rows // rows_per_task)))
+    cores = trends.sparkSession.sparkContext.defaultParallelism
+    return trends.repartition(max(2 * cores, -(-rows // rows_per_task)))
 
 
 def integrate(trends: DataFrame, coverage: DataFrame, funnel: DataFrame, traffic: DataFrame) -> DataFrame:

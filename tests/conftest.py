@@ -20,7 +20,8 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="quarry-tests-")
     session = local_session(
         "quarry-tests",
-        extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")},
+        # Comparisons fetch whole results, which need more than the default memory.
+        extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"), "spark.driver.memory": "6g"},
     )
     ensure_checkpoint_dir(session, os.path.join(scratch, "store"))
     yield session
