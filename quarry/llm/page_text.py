@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -13,17 +14,23 @@ from pyspark.sql import functions as F
 
 from quarry.sources.tables import load
 
-# A comment, a tag with its attributes, or another declaration.
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s>/]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
-ATTRIBUTE = re.compile(r"""(id|class|role|hidden|style|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
+# A comment, a tag with its attributes, or another declaration. What is never closed reaches to the end of the page.
+# Nothing that has matched is given up again, so broken markup is read in one pass.
+MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s>/]*+)"""
+    r"""((?:[\s/]++|=?[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>"'][^\s>]*+)?+)?+|=)*+)(?:>|\Z)"""
+    r"""|<(?:[!?]|/(?![a-zA-Z]))[^>]*+(?:>|\Z)""", re.S)
+ATTRIBUTE = re.compile(r"""(=?[^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s>"'][^\s>]*+))?+)?+""")
+NAMED = frozenset("id class role".split())
 
 RAW = frozenset("script style textarea title noscript template iframe".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+FIELDS = frozenset("input select textarea button".split())
 # Elements whose content never belongs to an article.
-DROPPED = frozenset("head nav footer aside form button select menu dialog svg canvas object video audio".split()) | RAW
+DROPPED = frozenset("head nav footer aside button select menu dialog svg canvas object video audio".split()) | RAW
 BLOCKS = frozenset(
-    "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form"
-    " h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form"
+    " h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 PARAGRAPHS = frozenset("p pre blockquote td li dd h1 h2 h3 h4 h5 h6".split())
 # Whole names in a class, id or role that mark page furniture. Names that only contain such a word,
 # like has-sidebar or post-header, often belong to the article.
@@ -31,14 +38,18 @@ PARTS = (r"(?:[_-](?:area|articles?|bar|box|buttons?|container|form|icons?|inner
          r"|widget|wrap(?:per)?))*")
 FURNITURE = re.compile(
     r"(?:(?:site|page|global|main|primary|secondary)[_-](?:footer|menu|nav\w*|sidebar)|site[_-]header"
-    r"|ads?|advert\w*|banner|breadcrumbs?|(?:cookies?|consent)(?:[_-](?:banner|notice|popup))?|footer|header|login|masthead|menu|modal"
-    r"|nav\w*|newsletter|notice|pagination|popup|promo\w*|share|sharing|sidebar|social|sponsor\w*"
-    r"|subscribe|toolbar|widget)" + PARTS, re.I)
+    r"|ads?(?:[_-]?(?:banner|block|frame|label|placement|slot|space|unit|zone))*|adsbygoogle"
+    r"|advert\w*|banner|breadcrumbs?|complementary|contentinfo|(?:cookies?|consent)(?:[_-](?:banner|notice|popup))?"
+    r"|footer|header|login|masthead|menu|modal|nav\w*|newsletter|notice|pagination|popup|promo\w*|search|share|sharing|sidebar|social"
+    r"|sponsor\w*|subscribe|toolbar|widget)" + PARTS, re.I)
 # These follow an article; they may be longer than it and hold articles of their own.
-FOLLOWING = re.compile(r"(?:comments?|disqus|related|repl(?:y|ies)|respond)" + PARTS, re.I)
+FOLLOWING = re.compile(
+    r"(?:(?:article|blog|entry|guest|page|post|reader|story|user|visitor)[_-])?(?:comments?|disqus|related|repl(?:y|ies)|respond)" + PARTS, re.I)
+LONGEST_NAME = 80  # characters of a class or id that can be one of these
+FIELD_TEXT = 40  # characters around each field of a form that is wrapped around a page; one to fill in has fewer
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Node:
     """An element with its direct text blocks and children in page order."""
 
@@ -46,18 +57,31 @@ class Node:
     parent: Node | None
     dropped: bool = False
     furniture: bool = False  # by its name; dropped unless it holds the page's own text
+    around: Node | None = None  # the outermost article below the innermost main, else that main
     parts: list = field(default_factory=list)  # text, link text as (text,), or Node
     score: float = 0.0
     length: int = 0
     linked: int = 0
     prose: int = 0  # characters outside links
     article: int = 0  # the same of the longest article inside
+    fields: int = 0  # to fill in
 
 
 def parse(page: str) -> Node:
     """Build the tree of ``page``; elements left open are closed where their parent ends."""
     root = node = Node("html", None)
+    open_: Counter[str] = Counter()
     links, at = 0, 0
+
+    def close(tag: str) -> Node:
+        """Close up to the innermost open ``tag``; returns what is around it."""
+        inner = node
+        while inner.tag != tag:
+            open_[inner.tag] -= 1
+            inner = inner.parent
+        open_[tag] -= 1
+        return inner.parent
+
     while True:
         found = MARKUP.search(page, at)
         text = page[at : found.start() if found else len(page)]
@@ -71,8 +95,10 @@ def parse(page: str) -> Node:
         closing, tag = found[1], (found[2] or "").lower()
         if not tag:
             continue
+        if tag in FIELDS and not closing:
+            node.fields += "hidden" not in found[3]
         if tag in RAW and not closing:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
+            end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*+>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag in ("br", "img"):
             if not node.dropped:
@@ -80,32 +106,34 @@ def parse(page: str) -> Node:
         elif tag == "a":
             links = 0 if closing else 1
         elif tag in BLOCKS or tag in DROPPED:
+            links = 0 if tag in BLOCKS else links
             if closing:
-                # Close up to the matching element; a stray end tag closes nothing.
-                open_ = node
-                while open_ and open_.tag != tag:
-                    open_ = open_.parent
-                if open_ and open_.parent:
-                    node, links = open_.parent, 0
-            elif tag not in VOID:
-                if node.tag == "p" or node.tag == tag in ("li", "dt", "dd", "td", "th", "tr"):
-                    node = node.parent  # these end where the next block starts
-                node = _child(node, tag, found[3])
-                links = 0
+                if open_[tag]:  # a stray end tag closes nothing
+                    node = close(tag)
+                continue
+            if tag in BLOCKS and node.tag == "p":
+                node = close("p")  # a paragraph ends where the next block starts
+            if node.tag == tag in ("li", "dt", "dd", "td", "th", "tr"):
+                node = close(tag)
+            child = _child(node, tag, found[3])
+            if tag not in VOID:
+                node = child
+                open_[tag] += 1
 
 
 def _child(parent: Node, tag: str, attributes: str) -> Node:
-    dropped = parent.dropped or tag in DROPPED or (tag == "header" and not _inside(parent, ("article", "main")))
-    furniture = False
+    dropped = parent.dropped or tag in DROPPED or (tag == "header" and not parent.around)
+    furniture = tag == "form"
     if attributes and not dropped and tag not in ("body", "article", "main"):
         for name, *values in ATTRIBUTE.findall(attributes):
-            value = "".join(values)
-            hidden = name.lower() == "hidden" or name.lower() == "aria-hidden" and value == "true" or "display:none" in value.replace(" ", "")
-            names = value.split() if name.lower() in ("id", "class", "role") else []
+            name, value = name.lower(), "".join(values)
+            names = [n for n in value.split() if len(n) <= LONGEST_NAME] if name in NAMED else []
+            hidden = name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and "display:none" in value.replace(" ", "")
             dropped = dropped or hidden or any(map(FOLLOWING.fullmatch, names))
-            furniture = furniture or any(
-                FURNITURE.fullmatch(n) and not (n.lower() == "header" and _inside(parent, ("article", "main"))) for n in names)
-    child = Node(tag, parent, dropped, furniture)
+            furniture = furniture or any(FURNITURE.fullmatch(n) and not (n.lower() == "header" and parent.around) for n in names)
+    child = Node(tag, parent, dropped, furniture, parent.around)
+    if tag == "main" or tag == "article" and (not parent.around or parent.around.tag == "main"):
+        child.around = child
     parent.parts.append(child)
     return child
 
@@ -114,7 +142,7 @@ def _drop_furniture(root: Node) -> None:
     """Drop the elements named as furniture, except those around the page's main article or most of its text."""
     order = [root]
     for node in order:
-        order += [part for part in node.parts if isinstance(part, Node) and not part.dropped]
+        order += _children(node)
     for node in reversed(order):
         if node.tag in PARAGRAPHS or node.tag == "div":
             node.prose += sum(len(part.strip()) for part in node.parts if isinstance(part, str))
@@ -123,24 +151,19 @@ def _drop_furniture(root: Node) -> None:
         if node.parent:
             node.parent.prose += node.prose
             node.parent.article = max(node.parent.article, node.article)
+            node.parent.fields += node.fields
     for node in order:
         if node.furniture:
             main = node.article == root.article and 4 * node.article > root.prose
-            node.dropped = not (main or 4 * node.prose > 3 * root.prose)
-
-
-def _inside(node: Node | None, tags: tuple[str, ...]) -> Node | None:
-    """The nearest of ``tags`` around ``node``, itself included."""
-    while node and node.tag not in tags:
-        node = node.parent
-    return node
+            most = 4 * node.prose > 3 * root.prose and (node.tag != "form" or node.prose >= FIELD_TEXT * node.fields)
+            node.dropped = not (main or most)
 
 
 def _score(root: Node) -> list[Node]:
     """Pass every paragraph's points to its ancestors; returns the containers that have any."""
     order, found = [root], []
     for node in order:  # grows while it is read, so that deep pages need no recursion
-        order += [part for part in node.parts if isinstance(part, Node) and not part.dropped]
+        order += _children(node)
     for node in reversed(order):
         own = "".join(part if isinstance(part, str) else part[0] for part in node.parts if not isinstance(part, Node))
         own_length = len(own.strip())
@@ -182,30 +205,55 @@ def _blocks(node: Node) -> Iterator[str]:
                 stack.append(iter(part.parts))
 
 
+def _belongs(node: Node, tags: frozenset[str]) -> bool:
+    """Whether a sibling of the best container is one of ``tags`` and mostly text of its own."""
+    return node.tag in tags and node.linked < 0.25 * max(node.length, 1)
+
+
+def _with_siblings(best: Node) -> list[Node]:
+    """The article around the best-scored container, with the siblings that belong to it, in page order."""
+    top = best.around or best
+    if top.tag == "main" or not top.parent or top.tag == "body":
+        return [top]
+    if top.tag != "article":
+        least = max(2.0, 0.2 * best.score)
+        tags = PARAGRAPHS | {"section", "article"}
+        return [node for node in _children(top.parent) if node is top or node.score >= least or _belongs(node, tags)]
+    # Beside an article stand further ones; within a main element its headline, lead and notes do as well.
+    main = top.parent.around
+    kept, tags = [top], BLOCKS if main else frozenset(["article"])
+    while True:
+        parent = top.parent
+        kept = [x for node in _children(parent) for x in (kept if node is top else [node] if _belongs(node, tags) else [])]
+        if parent is main or not main:
+            return kept
+        top = parent
+
+
+def _children(node: Node) -> list[Node]:
+    return [part for part in node.parts if isinstance(part, Node) and not part.dropped]
+
+
 def main_text(page: str | None) -> str:
-    """The article on a page: the article or main element around the best-scored container.
+    """The main text of a page: the article or main element around the best-scored container, and its siblings.
 
-    Without such an element it is the container and the siblings that belong with it.
-    Blocks are joined by line feeds. An element named as furniture counts as text if most of the page is in it.
+    Without such an element it is the container and the siblings that belong with it. Blocks are joined by
+    line feeds. A form or an element named as furniture counts as text if most of the page is in it. A page that
+    is null, empty or without text gives an empty text.
     """
     root = parse(page or "")
     scored = _score(root)
     if not scored:
         return "\n".join(_blocks(root))
     best = max(scored, key=lambda node: node.score)
-    kept = [_inside(best, ("article", "main")) or best]
-    if kept == [best] and best.parent and best.tag not in ("article", "main", "body"):
-        least = max(2.0, 0.2 * best.score)
-        kept = [
-            node for node in best.parent.parts
-            if isinstance(node, Node) and not node.dropped and (
-                node is best or node.score >= least or node.tag in PARAGRAPHS and node.linked < 0.25 * max(node.length, 1))
-        ]
-    return "\n".join(block for node in kept for block in _blocks(node))
+    return "\n".join(block for node in _with_siblings(best) for block in _blocks(node))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """``pages`` (``page_id``, ``url``, ``html``) with the main ``text`` in place of the markup."""
+    """``pages`` (``page_id``, ``url``, ``html``) with the main ``text`` in place of the markup.
+
+    Every row gives one row, also repeated ones and those with null ids; further columns are left out.
+    """
     rows = pages.select("page_id", "url", "html")
     schema = rows.drop("html").schema.add("text", "string")
 

@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -217,6 +218,10 @@ def test_rules_learn_a_threshold(spark):
     assert quality.fit_rules(measured.where("label = 1"))[0] == {} and quality.fit_rules(measured.limit(0)) == ({}, 0.0)
 
 
+PROSE = "<h1>T</h1>" + "<p>Long, long, long, long text.</p>" * 6
+PROSE_TEXT = "\n".join(["T", *["Long, long, long, long text."] * 6])
+
+
 @pytest.mark.parametrize(("page", "text"), [
     (None, ""), ("", ""), ("plain", "plain"), ("<p>a &amp; b<p>c\n d", "a & b\nc d"),
     ("<body><nav><a>menu, with, commas</a></nav><div class='sidebar'><p>Other, long, text, here.</p></div><div id=main><h2>Head</h2>"
@@ -232,6 +237,36 @@ def test_rules_learn_a_threshold(spark):
      "\n".join(["T", "First.", *["Long, long, long, long text."] * 10])),
     ("<main><div><section><p>Short.</p></section><section>" + "<p>Long, long, long, long text.</p>" * 10 + "</section></div></main>",
      "\n".join(["Short.", *["Long, long, long, long text."] * 10])),
+    (f"<form action=/><input type=hidden name=v><div>{PROSE}</div><input name=q></form>", PROSE_TEXT),
+    ("<form><p>Your email</p><input type=text><button>Go</button></form>", ""),
+    (f"<article>{PROSE}<form><label>Name</label><input></form></article>", PROSE_TEXT),
+    (f"<div title=it's>{PROSE}</div>", PROSE_TEXT),
+    (f"<main><article>{PROSE}</article><article><p>Short one.</p></article></main>", PROSE_TEXT + "\nShort one."),
+    (f"<main><h1>Head</h1><div><article>{PROSE}</article><ul><li><a>More</a></li></ul></div></main>", "Head\n" + PROSE_TEXT),
+    (f"<section>{PROSE}</section><section><p>Short last one.</p></section>", PROSE_TEXT + "\nShort last one."),
+    (f"<article>{PROSE}<div class='user-comments'><p>I, you and she disagree.</p></div><div class=ad-slot>Buy</div>"
+     "<div class='ad-banner'><p>Buy</p></div></article>", PROSE_TEXT),
+    ("<article><p>a <svg><text>x</text></svg> b <button>x</button> c<hr>d<p>e<!--> f</article>", "a b c\nd\ne f"),
 ])
 def test_main_text(page, text):
     assert page_text.main_text(page) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a b="', "<a b='", "<p class=", "<!--", "</p>", "<", "<script>", "<div class='nav_left-left'"])
+def test_broken_markup_is_read_in_one_pass(part):
+    def seconds(length):
+        began = time.process_time()
+        page_text.main_text("<div>" * (length // 100) + part * (length // len(part)))
+        return time.process_time() - began
+
+    assert min(seconds(1_000_000) for _ in range(2)) < 5  # twenty times the usual; the square of the length takes minutes
+
+
+def test_every_page_gives_a_row(spark):
+    pages = spark.createDataFrame(
+        [(1, "u", f"<p>{'a, ' * 50_000}</p>", "x"), (1, "u", "<p>b</p>", "x"), (1, "u", "<p>b</p>", "x"), (None, None, None, None), (2, "", "", "y")],
+        "page_id long, url string, html string, text string")
+    found = page_text.extract_text(pages)
+    assert found.columns == ["page_id", "url", "text"]
+    assert Counter(map(tuple, found.collect())) == {(1, "u", ("a, " * 50_000).strip()): 1, (1, "u", "b"): 2, (None, None, ""): 1, (2, "", ""): 1}
+    assert page_text.extract_text(pages.limit(0)).count() == 0
