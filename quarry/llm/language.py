@@ -33,27 +33,26 @@ class LanguageFilter:
     """Bloom filters of all languages side by side: row r holds bit r of every language's filter.
 
     One lookup of ``probes`` rows, combined by AND, returns the set of languages whose n-grams
-    include a given one.
+    include a given one. A row is one word for each 64 languages; ``words`` holds them by word.
     """
 
     languages: list[str]
-    rows: np.ndarray
+    words: list[np.ndarray]
     probes: int = 3
 
     @staticmethod
     def build(languages: list[str], grams: dict[str, np.ndarray], bits: int = 20, probes: int = 3) -> LanguageFilter:
-        if len(languages) > 64:
-            raise ValueError("a filter holds at most 64 languages")
-        kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if len(languages) <= np.iinfo(t).bits)
-        built = LanguageFilter(languages, np.zeros(1 << bits, kind), probes)
-        for bit, language in enumerate(languages):
+        kind = next((t for t in (np.uint8, np.uint16, np.uint32) if len(languages) <= np.iinfo(t).bits), np.uint64)
+        words = [np.zeros(1 << bits, kind) for _ in range(0, len(languages), 64)]
+        built = LanguageFilter(languages, words, probes)
+        for number, language in enumerate(languages):
             for place in built._places(grams[language]):
-                np.bitwise_or.at(built.rows, place, kind(1 << bit))
+                np.bitwise_or.at(words[number // 64], place, kind(1 << number % 64))
         return built
 
     def _places(self, grams: np.ndarray) -> Iterator[np.ndarray]:
         """Where each probe looks: multiplicative hashes of the n-gram."""
-        shift = np.uint64(64 - (len(self.rows).bit_length() - 1))
+        shift = np.uint64(64 - (len(self.words[0]).bit_length() - 1))
         for probe in range(self.probes):
             factor = np.uint64(0x9E3779B97F4A7C15 * (2 * probe + 1) ** 5 % 2**64 | 1)
             yield (grams.astype(np.uint64) * factor >> shift).astype(np.int64)
@@ -61,16 +60,17 @@ class LanguageFilter:
     def score(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """The best language of each text and its share of all languages' corrected counts."""
         grams, ranges = _grams(texts)
-        found = np.full(len(grams), np.iinfo(self.rows.dtype).max, self.rows.dtype)
-        for place in self._places(grams):
-            found &= self.rows[place]
         lengths = np.maximum(ranges[:, 1] - ranges[:, 0], 1)
         hits = np.empty((len(texts), len(self.languages)))
-        for bit in range(len(self.languages)):
+        places = list(self._places(grams))
+        for number in range(len(self.languages)):
+            rows, bit = self.words[number // 64], number % 64
+            if not bit:
+                found = np.bitwise_and.reduce([rows[place] for place in places])
             counts = np.concatenate([[0], np.cumsum(found >> bit & 1, dtype=np.int64)])
             in_text = counts[np.maximum(ranges[:, 1], ranges[:, 0])] - counts[ranges[:, 0]]
-            chance = np.mean(self.rows >> bit & 1) ** self.probes  # of an n-gram the language lacks
-            hits[:, bit] = np.maximum(0, (in_text - chance * lengths) / (1 - chance))
+            chance = np.mean(rows >> bit & 1) ** self.probes  # of an n-gram the language lacks
+            hits[:, number] = np.maximum(0, (in_text - chance * lengths) / (1 - chance))
         total = hits.sum(axis=1)
         best = hits.argmax(axis=1)
         share = np.divide(hits.max(axis=1), total, out=np.zeros(len(texts)), where=total > 0)
@@ -79,18 +79,18 @@ class LanguageFilter:
         return names, np.where(lettered, share, 0.0)
 
 
-def fit_languages(labelled: DataFrame, sample: int = 20_000, least_share: float = 2e-5) -> LanguageFilter:
+def fit_languages(labelled: DataFrame, sample: int = 5_000, least_share: float = 2e-5) -> LanguageFilter:
     """Learn each language's n-grams from ``labelled`` (``text``, ``lang``; nulls are skipped).
 
-    About ``sample`` rows are used, chosen by a hash of the text, or all rows if there are fewer. A
+    About ``sample`` rows of each language are used, drawn row by row, or all if there are fewer. A
     language keeps the n-grams that make up at least ``least_share`` of its sample, so it keeps at
     most ``1 / least_share`` of them and a foreign passage adds none. Languages are ordered by the
     size of their sample; ties in a prediction go to the more common one.
     """
     labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    rows = labelled.count()
-    if rows > sample:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * sample / rows))
+    rows = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if max(rows.values(), default=0) > sample:
+        labelled = labelled.sampleBy("lang", {language: min(1.0, sample / n) for language, n in rows.items()}, seed=8)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, dict[int, int]] = defaultdict(lambda: defaultdict(int))

@@ -6,6 +6,7 @@ import base64
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -169,19 +170,12 @@ def evolve(sizes: np.ndarray, room: int, seed: int, migrants: list[list[list[int
     return scored[0][1]
 
 
-def pack(pieces: DataFrame, length: int, cell: int = CELL) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to ``pieces`` (``row``, ``piece``, ``length`` and others).
+def _evolved(loose: DataFrame, length: int, cells: int, level: int, scratch: Scratch) -> DataFrame:
+    """Group ``loose`` pieces in ``cells`` cells: one row per sequence with its ``members`` and their total ``fill``.
 
-    Sequences hold at most ``length`` tokens; a piece's ``offset`` is its gapless place in one. A full
-    piece is a sequence by itself. The others are dealt at random into cells of about ``cell`` pieces.
-    In each cell, several islands evolve groupings of the same pieces; between epochs each
-    island's best one migrates to the next island, and the best of all islands is the result. An
-    empty input gives an empty result.
+    ``open`` marks the emptiest sequence of each cell, unless it is full.
     """
-    scratch = Scratch(pieces.sparkSession)
-    pieces = scratch.save(pieces)
-    cells = max(1, -(-pieces.where(F.col("length") < length).count() // cell))
-    dealt = pieces.where(F.col("length") < length).withColumn("cell", F.pmod(F.xxhash64(ROW, "piece"), F.lit(cells)))
+    dealt = loose.withColumn("cell", F.pmod(F.xxhash64(ROW, "piece", F.lit(level)), F.lit(cells)))
     state = dealt.groupBy("cell").agg(F.sort_array(F.collect_list(F.struct(ROW, "piece", "length"))).alias("items"))
     state = state.select("cell", F.explode(F.array(*map(F.lit, range(ISLANDS)))).alias("island"), "items",
                          F.array().cast("array<array<int>>").alias("grouping"))
@@ -203,13 +197,41 @@ def pack(pieces: DataFrame, length: int, cell: int = CELL) -> DataFrame:
             state = state.join(elite, ["cell", "island"]).select("cell", "island", "items", "grouping", "migrant")
 
     best = state.groupBy("cell").agg(F.min_by(F.struct("items", "grouping"), F.struct(F.size("grouping"), "island")).alias("best"))
-    bins = best.select("cell", "best.items", F.posexplode("best.grouping").alias("bin", "members"))
-    placed = bins.select(
-        (F.col("cell") * (1 << 32) + F.col("bin")).alias("sequence_id"),
-        F.posexplode(F.expr("transform(members, m -> items[m])")).alias("place", "item"),
-        F.expr("transform(members, m -> items[m].length)").alias("lengths"),
-    ).select("item.row", "item.piece", "sequence_id",
-             F.expr("aggregate(slice(lengths, 1, place), 0L, (a, b) -> a + b)").alias("offset"))
+    best = best.select("cell", F.expr("transform(best.grouping, g -> transform(g, m -> best.items[m]))").alias("bins"))
+    best = best.withColumn("fills", F.expr("transform(bins, b -> aggregate(b, 0L, (total, item) -> total + item.length))"))
+    bins = best.select("cell", "fills", F.posexplode("bins").alias("bin", "members"))
+    return bins.select(
+        (F.lit(level << 58) + F.col("cell") * (1 << 32) + F.col("bin")).alias("sequence_id"), "members",
+        F.expr("fills[bin] < {0} AND bin + 1 = array_position(fills, array_min(fills))".format(length)).alias("open"))
+
+
+def pack(pieces: DataFrame, length: int, cell: int = CELL) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to ``pieces`` (``row``, ``piece``, ``length`` and others).
+
+    Sequences hold at most ``length`` tokens; a piece's ``offset`` is its gapless place in one. A full
+    piece is a sequence by itself. The others are dealt at random into cells of about ``cell`` pieces.
+    In each cell, several islands evolve groupings of the same pieces; between epochs each
+    island's best one migrates to the next island, and the best of all islands is the result. The
+    emptiest sequences of all cells are then opened and their pieces packed with each other in the same way,
+    until one cell holds them all. An empty input gives an empty result.
+    """
+    scratch = Scratch(pieces.sparkSession)
+    pieces = scratch.save(pieces)
+    loose = pieces.where(F.col("length") < length).select(ROW, "piece", "length")
+    cells, level, closed = max(1, -(-loose.count() // cell)), 0, []
+    while True:
+        bins = scratch.save(_evolved(loose, length, cells, level, scratch))
+        loose = bins.where("open").select(F.explode("members").alias("item")).select("item.*")
+        fewer = -(-loose.count() // cell) if cells > 1 else 0
+        if not 0 < fewer < cells:
+            closed.append(bins)
+            break
+        closed.append(bins.where("NOT open"))
+        cells, level = fewer, level + 1
+
+    placed = reduce(DataFrame.unionByName, closed).select("sequence_id", "members", F.posexplode("members").alias("place", "item")).select(
+        "item.row", "item.piece", "sequence_id",
+        F.expr("aggregate(slice(members, 1, place), 0L, (total, item) -> total + item.length)").alias("offset"))
     packed = pieces.where(F.col("length") < length).join(placed, [ROW, "piece"])
     # Negative numbers for the sequences of one full piece keep clear of the packed ones.
     alone = pieces.where(F.col("length") >= length).select(

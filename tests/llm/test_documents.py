@@ -182,6 +182,19 @@ def test_packing_places_every_token_once(docs, none):
     assert packing.packed_documents(none).count() == 0
 
 
+def test_packing_fills_sequences_across_cells(spark):
+    draw = random.Random(5)
+    sizes = [draw.randint(1, 40) for _ in range(600)] + [100] * 3
+    given = spark.createDataFrame([(i, 0, n) for i, n in enumerate(sizes)], "row long, piece int, length long")
+    rows = packing.pack(given, 100, cell=40).collect()
+    assert sorted((r["row"], r["length"]) for r in rows) == list(enumerate(sizes))
+    ends = Counter()
+    for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == ends[r["sequence_id"]]
+        ends[r["sequence_id"]] += r["length"]
+    assert max(ends.values()) <= 100 and len(ends) <= -(-sum(sizes) // 100) + 1  # with 15 cells
+
+
 def test_piece_ids_equal_the_library(docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -207,6 +220,17 @@ def test_languages_are_told_apart(spark, none):
     assert language.predict_language(docs, language.fit_languages(none), "doc_id").where("lang_pred <> 'und'").count() == 0
 
 
+def test_rare_languages_are_learnt_beside_many_others(spark):
+    names = [f"l{i:02}" for i in range(70)]
+    sounds = {name: ["".join(random.Random(f"{name} {k}").choices("abcdefghijklmnopqrstuvwxyz", k=4)) for k in range(12)] for name in names}
+    rows = [(words(40, i, sounds[name]), name) for name in names for i in range(3)]
+    rows += [("one text that is there again and again", "common")] * 3000
+    model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"), sample=50)
+    assert len(model.languages) == 71 and len(model.words) == 2
+    asked = spark.createDataFrame([(name, words(40, 99, sounds[name])) for name in names], "own string, text string")
+    assert language.predict_language(asked, model, "own").where("doc.own <> lang_pred").count() == 0
+
+
 def test_rules_learn_a_threshold(spark):
     rows = [(words(30, i).upper() + "!!" if i % 3 == 0 else words(30, i), float(i % 3 > 0)) for i in range(120)]
     docs = spark.createDataFrame([*rows, (None, None), ("", None)], "text string, label double")
