@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from quarry.llm.components import connected_components
 from quarry.llm.rows import ROW, Scratch, in_block_pairs, units, with_row_key
 from quarry.sources.tables import load
 
+LEVEL = 10_000  # vectors for which the usual filters are made; larger tables get more filters
 BLOCK = 1000  # vectors of one filter that a task compares with as many others at once
 
 
@@ -33,6 +35,18 @@ class CapFilters:
     fewest: int = 30
     seed: int = 5
 
+    @staticmethod
+    def sized(dimensions: int, rows: int) -> CapFilters:
+        """Filters for a table of ``rows`` vectors.
+
+        Beyond ``LEVEL`` rows there are more directions with smaller caps, so that a filter holds about as many
+        vectors as in a table of that size, and a vector passes slightly more of them to be found as surely.
+        """
+        growth = max(1.0, rows / LEVEL)
+        rare = NormalDist().cdf(-CapFilters.height) / growth
+        return CapFilters(dimensions, round(min(300, 8 * dimensions) * growth**0.55), -NormalDist().inv_cdf(rare),
+                          round(CapFilters.fewest * growth**0.1))
+
     def passed(self, vectors: np.ndarray) -> list[np.ndarray]:
         """Sorted filter numbers of each unit vector."""
         random = np.random.default_rng(self.seed)
@@ -106,22 +120,25 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9, filters: CapFilters |
 
     Vectors are joined on their filters. A filter with many vectors is dealt into blocks, and each
     pair of blocks is compared as two matrices in a task of its own; tasks return counts and one link
-    for each vector, never all pairs. A pair counts only in the first filter it shares.
+    for each vector, never all pairs. A pair counts only in the first filter it shares. Equal vectors are
+    compared once and counted as often as they occur. The number of filters grows with the table.
     """
     scratch = Scratch(vectors.sparkSession)
+    keyed = scratch.save(with_row_key(vectors, "vec_id", "embedding"))
+    kinds = scratch.save(keyed.where("embedding IS NOT NULL").groupBy("embedding").agg(F.min(ROW).alias("rep"), F.count(F.lit(1)).alias("times")))
+    rows = kinds.count()
 
     def pass_filters(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             units = [unit_vector(v) for v in frame["embedding"]]
             for size in {len(u) for u in units if u is not None}:
                 at = [i for i, u in enumerate(units) if u is not None and len(u) == size]
-                own = filters if filters and filters.dimensions == size else CapFilters(size, min(300, 8 * size))
+                own = filters if filters and filters.dimensions == size else CapFilters.sized(size, rows)
                 passed = own.passed(np.array([units[i] for i in at]))
-                yield pd.DataFrame({ROW: frame[ROW].to_numpy()[at], "size": size, "unit": [units[i] for i in at], "caps": passed})
+                yield pd.DataFrame({ROW: frame["rep"].to_numpy()[at], "times": frame["times"].to_numpy()[at], "size": size, "unit": [units[i] for i in at], "caps": passed})
 
-    keyed = scratch.save(with_row_key(vectors, "vec_id", "embedding"))
-    passed = scratch.save(keyed.select(ROW, "embedding").mapInPandas(
-        pass_filters, f"{ROW} long, size int, unit array<double>, caps array<int>"))
+    passed = scratch.save(kinds.mapInPandas(
+        pass_filters, f"{ROW} long, times long, size int, unit array<double>, caps array<long>"))
     dealt = in_block_pairs(passed.withColumn("cap", F.explode("caps")), ["size", "cap"], BLOCK)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -134,22 +151,25 @@ def linked_vectors(vectors: DataFrame, least: float = 0.9, filters: CapFilters |
                 new = ~_earlier([caps[k] for k in left], [caps[k] for k in right], i, j, cap[left[0]])
                 found.append(np.stack([left[i[new]], right[j[new]]], axis=1))
         # A vector may stand in several filters of this task; its row number makes it one.
-        own, at = np.unique(rows, return_inverse=True)
+        own, first, at = np.unique(rows, return_index=True, return_inverse=True)
+        times = group["times"].to_numpy()[first]
         a, b = at[np.concatenate(found)].T
-        counts = np.bincount(a, minlength=len(own)) + np.bincount(b, minlength=len(own))
+        counts = np.zeros(len(own), np.int64)
+        np.add.at(counts, a, times[b])
+        np.add.at(counts, b, times[a])
         linked = np.flatnonzero(counts)
         return pd.DataFrame({ROW: own[linked], "near": own[_stars(len(own), a, b)[linked]], "n": counts[linked]})
 
     found = scratch.save(dealt.groupBy("part").applyInPandas(compare, f"{ROW} long, near long, n long"))
     counts = found.groupBy(ROW).agg(F.sum("n").alias("n"))
     reached = connected_components(found.select(F.col(ROW).alias("a"), F.col("near").alias("b")), scratch)
-    members = reached.unionByName(reached.select(F.col("root").alias("node"), "root").distinct())
+    placed = passed.select(ROW, "times").join(counts, ROW, "left").join(reached.withColumnRenamed("node", ROW), ROW, "left").select(
+        F.col(ROW).alias("rep"), (F.coalesce("n", F.lit(0)) + F.col("times") - 1).alias("n_links"), F.coalesce("root", ROW).alias("root"))
+    found = scratch.save(keyed.join(kinds.select("embedding", "rep"), "embedding", "left").select("vec_id", "rep").join(placed, "rep", "left"))
     # A component is named after its smallest id, which need not be on its first row.
-    named = members.join(keyed.select(F.col(ROW).alias("node"), "vec_id"), "node")
-    names = named.groupBy("root").agg(F.min("vec_id").alias("name"))
-    named = named.select("node", "root").join(names, "root").select(F.col("node").alias(ROW), "name")
-    return keyed.join(counts, ROW, "left").join(named, ROW, "left").select(
-        "vec_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), F.coalesce("name", "vec_id").alias("component_id"))
+    names = found.where("root IS NOT NULL").groupBy("root").agg(F.min("vec_id").alias("name"))
+    return found.join(names, "root", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("name", "vec_id").alias("component_id"))
 
 
 def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
