@@ -59,6 +59,11 @@ def test_exact_duplicates(docs, none):
     digest = {hashlib.sha256(t.encode()).hexdigest(): n for t, n in sizes.items()}
     assert len(found) == docs.count() and all(r["group_size"] == digest[r["text_sha256"]] for r in found)
     assert Counter(r["text_sha256"] for r in found if r["kept"]) == dict.fromkeys(digest, 1)
+    largest = {}
+    for r in found:
+        largest[r["text_sha256"]] = max(largest.get(r["text_sha256"], -1), -1 if r["doc_id"] is None else r["doc_id"])
+    assert all((-1 if r["keep_id"] is None else r["keep_id"]) == largest[r["text_sha256"]] for r in found)
+    assert all(r["doc_id"] == r["keep_id"] for r in found if r["kept"])
     kept = exact_dedup.drop_exact_duplicates(docs)
     assert kept.columns == docs.columns and kept.count() == len(sizes)
     assert exact_dedup.drop_exact_duplicates(none).count() == 0
