@@ -142,3 +142,10 @@ def test_flight_ingest_of_no_rows_is_empty(spark, sf0001, store_root):
     store = Store(spark, store_root, "flights", "empty")
     result = flights.ingest_by_airport(raw, "departures", store, "deps")
     assert result.count() == 0 and result.columns[-1] == "airport"
+
+
+@pytest.mark.parametrize("job", [ads.ad_funnel_job])
+def test_jobs_run_only_the_stages_that_they_read(spark, sf0001, store_root, job):
+    assert job(spark, sf0001, store_root).count() > 0
+    store = Store(spark, store_root, ads.NAMESPACE, source_scope(spark, ads.NAMESPACE, sf0001))
+    assert not store.committed("ad_integrated")
