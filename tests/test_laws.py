@@ -147,7 +147,8 @@ def test_flight_ingest_of_no_rows_is_empty(spark, sf0001, store_root):
 @pytest.mark.parametrize("job", [ads.ad_funnel_job, ads.ad_actions_long_job, ads.ad_country_mismatch_audit, ads.geo_coverage_job, markets.country_ad_coverage,
                                  ads.ad_correlations,
                                  ads.regional_top_terms_job,
-                                 ads.ctr_by_country_job])
+                                 ads.ctr_by_country_job,
+                                 ads.ctr_by_ad_job])
 def test_jobs_run_only_the_stages_that_they_read(spark, sf0001, store_root, job):
     assert job(spark, sf0001, store_root).count() > 0
     store = Store(spark, store_root, ads.NAMESPACE, source_scope(spark, ads.NAMESPACE, sf0001))
