@@ -154,7 +154,8 @@ def test_flight_ingest_of_no_rows_is_empty(spark, sf0001, store_root):
                                  ads.score_missing_share_job,
                                  ads.dashboard_top_terms_job,
                                  ads.dashboard_ctr_job,
-                                 ads.conversion_model_by_ad_split])
+                                 ads.conversion_model_by_ad_split,
+                                 ads.conversion_model_complex])
 def test_jobs_run_only_the_stages_that_they_read(spark, sf0001, store_root, job):
     assert job(spark, sf0001, store_root).count() > 0
     store = Store(spark, store_root, ads.NAMESPACE, source_scope(spark, ads.NAMESPACE, sf0001))
