@@ -155,7 +155,8 @@ def test_flight_ingest_of_no_rows_is_empty(spark, sf0001, store_root):
                                  ads.dashboard_top_terms_job,
                                  ads.dashboard_ctr_job,
                                  ads.conversion_model_by_ad_split,
-                                 ads.conversion_model_complex])
+                                 ads.conversion_model_complex,
+                                 ads.ad_integrated_long])
 def test_jobs_run_only_the_stages_that_they_read(spark, sf0001, store_root, job):
     assert job(spark, sf0001, store_root).count() > 0
     store = Store(spark, store_root, ads.NAMESPACE, source_scope(spark, ads.NAMESPACE, sf0001))
