@@ -105,6 +105,25 @@ def test_suffixes_of_very_popular_passages_are_counted(docs, monkeypatch):
     assert sorted(map(repr, repeats.remove_repeats(docs).collect())) == expected
 
 
+def test_a_passage_in_very_many_texts_is_cut_only_where_they_differ(spark, monkeypatch):
+    """Its edges give many stretches around one core, which must not be taken apart string by string."""
+    shared = words(120, 2)
+    rows = [(words(9, 100 + i) + shared + words(9, 900 + i),) for i in range(300)]
+    docs, sizes, save = spark.createDataFrame(rows, "text string"), [], Scratch.save
+
+    def counted(self, df, **options):
+        stored = save(self, df, **options)
+        if "whole" in df.columns and "text" in df.columns:
+            sizes.append(stored.count())
+        return stored
+
+    expected = sorted(r["text"] for r in repeats.remove_repeats(docs).collect())
+    monkeypatch.setattr(repeats, "GROUP", 100)
+    monkeypatch.setattr(Scratch, "save", counted)
+    assert sorted(r["text"] for r in repeats.remove_repeats(docs).collect()) == expected
+    assert sizes and sum(sizes) < 2 * 300 * 20  # two edges in each text, with up to 128 strings
+
+
 def test_similar_documents_equal_all_comparisons(docs, none):
     def shingles(text):
         found = lower(text).encode().split()
