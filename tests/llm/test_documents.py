@@ -124,6 +124,15 @@ def test_a_passage_in_very_many_texts_is_cut_only_where_they_differ(spark, monke
     assert sizes and sum(sizes) < 2 * 300 * 20  # two edges in each text, with up to 128 strings
 
 
+def test_document_repeats_gives_the_text_that_is_left(spark, tmp_path):
+    shared = words(120, 2)
+    texts = [words(50, 4) + shared, shared + words(50, 5), "short", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = repeats.document_repeats(spark, str(tmp_path)).collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == {0: words(50, 4), 1: words(50, 5), 2: "short", 3: ""}
+    assert all(hashlib.sha256(r["text"].encode()).hexdigest() == r["kept_sha256"] for r in rows)
+
+
 def test_similar_documents_equal_all_comparisons(docs, none):
     def shingles(text):
         found = lower(text).encode().split()
