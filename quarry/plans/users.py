@@ -44,17 +44,9 @@ def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_cells(activity: DataFrame) -> DataFrame:
     """Activity rows as cells keyed by user name, one per coordinate (least value wins)."""
     timed = activity.where(F.col("activity_time").isNotNull())
-    cells = cells_from_columns(
-        timed,
-        row_key=F.col("user_name"),
-        family="activity_log",
-        version=F.col("activity_time"),
-        values={
-            "activity": F.col("activity_type"),
-            "activity_log": iso_utc_text(F.col("activity_time")),
-        },
-    )
-    return collapse_coordinates(cells)
+    values = {"activity": F.col("activity_type"), "activity_log": iso_utc_text(F.col("activity_time"))}
+    cells = cells_from_columns(timed, row_key=F.col("user_name"), family="activity_log", version=F.col("activity_time"), values=values)
+    return collapse_coordinates(cells, activity.count() * len(values))
 
 
 def cell_at_position(cells: DataFrame, family: str = "user_info", column_pos: int = 1,

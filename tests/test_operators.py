@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregate import count_any_null, pairwise_corr, with_total_share
-from quarry.operators.cells import cell_at, latest_values, nest_cells, upsert_cells
+from quarry.operators.cells import cell_at, collapse_coordinates, latest_values, nest_cells, upsert_cells
 from quarry.operators.prepare import sample_rows, scale_and_fill, split_by_draw, split_by_modulo
 from quarry.operators.ranking import global_row_number, top_k, top_k_per_group
 from quarry.plans.users import cell_at_position
@@ -147,3 +147,14 @@ def test_sampling_rate_and_repeatability(spark):
     n = kept.count()
     assert abs(n - 1000) < 4 * (1000 * 0.99) ** 0.5 + 1
     assert sorted(kept.collect()) == sorted(sample_rows(df.repartition(3), 0.01, seed=5).collect())
+
+
+def test_cells_are_dealt_out_before_they_are_collapsed(spark):
+    """No task sorts all cells that it reads: they go to as many tasks as their number needs first."""
+    stored = [(f"u{i % 5}", "log", "q", i % 2, bytes([i])) for i in range(40)]
+    cells = spark.createDataFrame(stored, "row_key string, family string, qualifier string, version int, value binary")
+    found = collapse_coordinates(cells, expected=40, cells_per_task=1)
+    reading = found._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert ", 40)" in reading[1] and len(reading) == 2 and "Aggregate" not in reading[1]
+    assert sorted((r.row_key, r.version, r.value[0]) for r in found.collect()) == sorted(
+        (f"u{i % 5}", i % 2, i) for i in range(10))
